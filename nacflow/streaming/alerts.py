@@ -42,7 +42,7 @@ def endpoint_alerts(new_endpoints: DataFrame, max_items: int = 3) -> DataFrame:
 def write_alerts(alerts: DataFrame, path: str) -> None:
     spark = alerts.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (alerts.withColumn("period", F.date_format("period_start", "yyyyMMddHH"))
+    (alerts.withColumn("period", F.date_format("period_start", "yyyyMMddHH")).repartition("period")
      .write.mode("overwrite").partitionBy("period").parquet(path))
 
 
