@@ -82,3 +82,17 @@ def days_before_as_of(ts, as_of: str | datetime, tz: bool = False) -> Column:
     else:
         secs = F.timestamp_diff("SECOND", cut_seconds(ts), ntz(as_of))
     return F.round(secs.cast("decimal(38,0)") / 86400, 2).cast("decimal(10,2)")
+
+
+def recent_rows(df, ts: str, as_of: str | datetime, **span):
+    """Rows strictly later than ``as_of`` minus the span.
+
+    On a landed table partitioned by ``event_date`` the same cut-off also
+    filters the partition column, so whole date folders are pruned before
+    any file is opened.
+    """
+    cutoff = before(as_of, **span)
+    out = df.filter(_col(ts) > ntz(cutoff))
+    if "event_date" in df.columns:
+        out = out.filter(F.col("event_date") >= F.lit(cutoff.date()))
+    return out

@@ -164,3 +164,11 @@ def browse(df: DataFrame, columns: Sequence[str] | None = None,
 
 def ceil_percent(n: int, percent: float) -> int:
     return int(math.ceil(n * percent / 100.0))
+
+
+def union_records(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append frames whose columns differ; a missing column is NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

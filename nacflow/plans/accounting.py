@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nacflow.functions.numeric import ratio_half_up
-from nacflow.functions.timeutil import AS_OF, before, day_of, hour_ntz, ntz, on_day, within_last
+from nacflow.functions.timeutil import AS_OF, before, day_of, hour_ntz, ntz, on_day, recent_rows
 from nacflow.operators.relational import top_k
 from nacflow.sources.tables import load_table
 
@@ -86,7 +86,7 @@ ORDER BY 1
 
 
 def counts_by_device(df: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
-    recent = df.filter(within_last("timestamp", as_of, days=days))
+    recent = recent_rows(df, "timestamp", as_of, days=days)
     return message_counts(recent, ["nas_ip_address", "device_name"]).orderBy(
         F.col("starts").desc(), "nas_ip_address", "device_name")
 
@@ -152,7 +152,7 @@ FROM radius_accounting WHERE acct_status_type = 'Start' GROUP BY 1
 
 def recent_events(df: DataFrame, as_of=AS_OF, hours: int = 1) -> DataFrame:
     """Events of the last ``hours`` with duration, traffic and termination cause."""
-    return (df.filter(within_last("timestamp", as_of, hours=hours))
+    return (recent_rows(df, "timestamp", as_of, hours=hours)
             .select("id", "timestamp", "acct_session_id",
                     F.col("acct_status_type").alias("status"),
                     F.col("acct_session_time").alias("session_time"),
@@ -205,7 +205,7 @@ ORDER BY timestamp DESC, id DESC LIMIT 10
 
 def latest_records(df: DataFrame, as_of=AS_OF, days: int = 7, n: int = 10) -> DataFrame:
     """The ``n`` most recent records of the last ``days``, all columns."""
-    recent = df.filter(within_last("timestamp", as_of, days=days))
+    recent = recent_rows(df, "timestamp", as_of, days=days)
     return top_k(recent, [F.col("timestamp").desc(), F.col("id").desc()], n)
 
 
@@ -305,9 +305,8 @@ def recent_session_states(df: DataFrame, as_of=AS_OF, span_days: int = 4, expire
                           live_only: bool = True) -> DataFrame:
     """Sessions seen in the last ``span_days`` with stopped/expired/ghosted/
     interim/started/unknown state; ``live_only`` keeps ghosted, interim, started."""
-    recent = df.filter(within_last("timestamp", as_of, days=span_days)
-                       & (F.col("syslog_message_code") < ACCT_ON)
-                       & F.col("acct_session_id").isNotNull())
+    recent = recent_rows(df, "timestamp", as_of, days=span_days).filter(
+        (F.col("syslog_message_code") < ACCT_ON) & F.col("acct_session_id").isNotNull())
     s = recent.groupBy("acct_session_id").agg(
         F.count(F.lit(1)).alias("logs"),
         F.min("timestamp").alias("started"),

@@ -9,11 +9,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nacflow.functions.mac import colon_mac, hex_digits_upper, normalize_mac, usable_mac, ASCII_PUNCTUATION
-from nacflow.functions.mac import strip_outer_whitespace
-from nacflow.functions.timeutil import AS_OF, day_of, hour_ntz, ntz, parse_ts, within_last
+from nacflow.functions.mac import ASCII_PUNCTUATION, colon_mac, normalize_mac, strip_outer_whitespace, usable_mac
+from nacflow.functions.timeutil import AS_OF, day_of, hour_ntz, ntz, parse_ts
 from nacflow.operators.graph import connected_components, with_component_size
-from nacflow.operators.lookup import bounded_broadcast
 from nacflow.plans.endpoints import current_endpoints, enrich_vendor, registry
 from nacflow.sources.tables import load_table
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nacflow.functions.numeric import round_half_up
 from nacflow.functions.text import ellipsize
-from nacflow.functions.timeutil import AS_OF, cut_seconds, day_of, hour_ntz, within_last
+from nacflow.functions.timeutil import AS_OF, cut_seconds, day_of, hour_ntz, recent_rows
 from nacflow.operators.relational import browse, top_k
 from nacflow.sources.tables import load_table
 
@@ -53,7 +53,7 @@ FROM admin_logins WHERE admin_name = 'helpdesk01' ORDER BY timestamp, id LIMIT 1
 
 
 def recent_changes(audit: DataFrame, as_of=AS_OF, days: int = 1, admin: str | None = None) -> DataFrame:
-    rows = audit.filter(within_last("timestamp", as_of, days=days))
+    rows = recent_rows(audit, "timestamp", as_of, days=days)
     if admin is not None:
         rows = rows.filter(F.col("admin_name") == admin)
     return rows.select("id", "timestamp", "admin_name", "event", "failure_flag", "ise_node", "details",
@@ -102,7 +102,7 @@ def api_calls(audit: DataFrame, admin: str | None = None, as_of=AS_OF, days: int
     if admin is not None:
         rows = rows.filter(F.col("admin_name") == admin)
     if days is not None:
-        rows = rows.filter(within_last("timestamp", as_of, days=days))
+        rows = recent_rows(rows, "timestamp", as_of, days=days)
     method = F.create_map(*[F.lit(x) for kv in METHOD_BY_EVENT.items() for x in kv])[F.col("event")]
     return rows.select(
         "id", "timestamp", "admin_name", "ise_node", via.alias("interface"), method.alias("method"),
@@ -142,7 +142,7 @@ def last_hour_utilization(system: DataFrame, as_of=AS_OF, hours: int = 1) -> Dat
     def whole(c):
         return round_half_up(c, 0, "int")
 
-    return (system.filter(within_last("timestamp", as_of, hours=hours)).select(
+    return (recent_rows(system, "timestamp", as_of, hours=hours).select(
         "id", cut_seconds("timestamp").alias("timestamp"), "ise_node", F.col("cpu_count").alias("cpus"),
         pct2("cpu_utilization").alias("cpu_util"), pct2("memory_utilization").alias("mem_util"),
         whole("diskspace_root").alias("root_disk"), whole("diskspace_boot").alias("boot_disk"),
@@ -172,11 +172,11 @@ ORDER BY timestamp, id
 def node_figures(system: DataFrame, auths: DataFrame, as_of=AS_OF, days: int = 1) -> DataFrame:
     """Per node and hour of the last day: request throughput and latency from
     the authentication log, CPU and memory load from the health samples."""
-    load = (system.filter(within_last("timestamp", as_of, days=days))
+    load = (recent_rows(system, "timestamp", as_of, days=days)
             .groupBy("ise_node", hour_ntz("timestamp").alias("hour")).agg(
                 F.avg("cpu_utilization").alias("cpu_avg"), F.max("cpu_utilization").alias("cpu_max"),
                 F.avg("memory_utilization").alias("mem_avg")))
-    traffic = (auths.filter(within_last("timestamp", as_of, days=days))
+    traffic = (recent_rows(auths, "timestamp", as_of, days=days)
                .groupBy("ise_node", hour_ntz("timestamp").alias("hour")).agg(
                    F.count(F.lit(1)).alias("requests"), F.avg("response_time").alias("latency_avg_ms"),
                    F.max("response_time").alias("latency_max_ms")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nacflow.functions.mac import is_random_mac, usable_mac
 from nacflow.functions.numeric import mean_half_up_whole, percent_half_up, ratio_half_up
 from nacflow.functions.text import drop_chars, ellipsize
-from nacflow.functions.timeutil import AS_OF, cut_seconds, day_of, days_before_as_of, hour_ntz, within_last
+from nacflow.functions.timeutil import AS_OF, cut_seconds, day_of, days_before_as_of, hour_ntz, recent_rows
 from nacflow.operators.relational import (
     column_widths, median_half_up, median_inputs, page, top_k, top_percent_with_ties,
 )
@@ -37,7 +37,7 @@ def _fail_pct() -> F.Column:
 # ---------------------------------------------------------------- listings
 
 def recent_attempts(df: DataFrame, as_of=AS_OF, hours: int = 1) -> DataFrame:
-    return (df.filter(within_last("timestamp", as_of, hours=hours))
+    return (recent_rows(df, "timestamp", as_of, hours=hours)
             .select("id", "timestamp", "username", F.col("calling_station_id").alias("mac"), "passed",
                     "failure_reason", F.col("policy_set_name").alias("policy_set"),
                     F.col("authentication_method").alias("authn_method"),
@@ -164,6 +164,41 @@ def outcomes_by_day(df: DataFrame) -> DataFrame:
             .orderBy("day"))
 
 
+def outcomes_by(df: DataFrame, keys: list[str], grain: str | None = "day") -> DataFrame:
+    """Outcomes, failure percentage, exact median and max latency by a time
+    bucket (day, hour or minute) and any attempt attributes."""
+    cols = list(keys)
+    if grain == "day":
+        df = df.withColumn("day", day_of("timestamp"))
+        cols = ["day"] + cols
+    elif grain:
+        df = df.withColumn(grain, F.date_trunc(grain, "timestamp").cast("timestamp_ntz"))
+        cols = [grain] + cols
+    counts = df.groupBy(*cols).agg(*_outcomes(), F.max("response_time").alias("max_resp_ms"))
+    med = median_inputs(df, cols, "response_time").select(*cols, median_half_up().alias("median_resp_ms"))
+    return (counts.join(med, cols, "left")
+            .select(*cols, "passed", "failed", "total", _fail_pct(), "median_resp_ms", "max_resp_ms")
+            .orderBy(*cols))
+
+
+def auths_by_day_node(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes_by(authentications(spark, root), ["ise_node"], "day")
+
+
+AUTHS_BY_DAY_NODE_SQL = """
+SELECT CAST(timestamp AS DATE) AS day, ise_node,
+       count(*) FILTER (WHERE passed = 'Pass') AS passed,
+       count(*) FILTER (WHERE passed = 'Fail') AS failed,
+       count(*) AS total,
+       CAST(CASE WHEN count(*) FILTER (WHERE passed IN ('Pass', 'Fail')) = 0 THEN NULL
+            ELSE (200 * count(*) FILTER (WHERE passed = 'Fail') + count(*) FILTER (WHERE passed IN ('Pass', 'Fail')))
+                 // (2 * count(*) FILTER (WHERE passed IN ('Pass', 'Fail'))) END AS INTEGER) AS fail_pct,
+       CAST(floor(median(response_time) + 0.5) AS BIGINT) AS median_resp_ms,
+       max(response_time) AS max_resp_ms
+FROM radius_authentications GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
 def auths_by_day(spark: SparkSession, root: str) -> DataFrame:
     return outcomes_by_day(authentications(spark, root))
 
@@ -194,7 +229,7 @@ def _policy_columns() -> list:
 
 
 def outcomes_by_policy(df: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
-    recent = df.filter(within_last("timestamp", as_of, days=days))
+    recent = recent_rows(df, "timestamp", as_of, days=days)
     agg = recent.groupBy(*POLICY_KEYS).agg(
         F.max("security_group").alias("security_group"),
         F.sum("response_time").alias("_rt_sum"), F.count("response_time").alias("_rt_n"),
@@ -242,7 +277,7 @@ def outcomes_by_network(df: DataFrame, groups: DataFrame, as_of=AS_OF, days: int
     location is expanded into its suffixes and equi-joined to the group names,
     so the suffix match runs on distinct locations, not on attempts.
     """
-    recent = df.filter(within_last("timestamp", as_of, days=days))
+    recent = recent_rows(df, "timestamp", as_of, days=days)
     by_loc = recent.groupBy("location", *POLICY_KEYS).agg(
         F.max("security_group").alias("security_group"), *_outcomes())
     locs = by_loc.select("location").where(F.col("location").isNotNull()).distinct()
@@ -364,7 +399,7 @@ FROM radius_authentications WHERE failure_reason IS NOT NULL GROUP BY ALL
 
 
 def last_auth_per_user(df: DataFrame, as_of=AS_OF, days: int = 1) -> DataFrame:
-    return (df.filter(within_last("timestamp", as_of, days=days))
+    return (recent_rows(df, "timestamp", as_of, days=days)
             .groupBy("username").agg(F.max("timestamp").alias("last_auth")))
 
 
@@ -379,7 +414,7 @@ WHERE timestamp > TIMESTAMP '2026-12-01 00:00:00' - INTERVAL 1 DAY GROUP BY user
 
 
 def outcomes_per_user(df: DataFrame, as_of=AS_OF, days: int = 1) -> DataFrame:
-    return (df.filter(within_last("timestamp", as_of, days=days))
+    return (recent_rows(df, "timestamp", as_of, days=days)
             .groupBy("username").agg(*_outcomes()))
 
 
@@ -415,7 +450,7 @@ GROUP BY ALL ORDER BY total DESC, username NULLS LAST
 
 
 def subject_not_found_attempts(df: DataFrame, as_of=AS_OF, days: int = 30, width: int = 40) -> DataFrame:
-    hits = df.filter(F.col("failure_reason").startswith("22056") & within_last("timestamp", as_of, days=days))
+    hits = recent_rows(df, "timestamp", as_of, days=days).filter(F.col("failure_reason").startswith("22056"))
     return hits.select("id", cut_seconds("timestamp").alias("timestamp"), "calling_station_id", "username",
                        "device_name", "policy_set_name", "access_service",
                        F.col("authentication_method").alias("auth_method"),
@@ -505,7 +540,7 @@ def errors_view(df: DataFrame) -> DataFrame:
 
 
 def recent_errors(errors: DataFrame, as_of=AS_OF, days: int = 1, width: int = 50) -> DataFrame:
-    return (errors.filter(within_last("timestamp", as_of, days=days))
+    return (recent_rows(errors, "timestamp", as_of, days=days)
             .select("id", cut_seconds("timestamp").alias("timestamp"),
                     F.col("calling_station_id").alias("mac"), "username", F.col("device_name").alias("device"),
                     "nas_ip_address", drop_chars("device_type", 17).alias("device_ndg"),

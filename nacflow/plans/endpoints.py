@@ -129,12 +129,38 @@ SELECT endpoint_profile, count(endpoint_profile) AS events FROM profiled_endpoin
 """
 
 
-def profiles_by_probe(profiled: DataFrame, profiles: list[str]) -> DataFrame:
-    """Per probe source, one event count column per listed profile (0 when none)."""
+# Endpoint profiles counted per profiling probe, as listed by the profiling report.
+PROBE_REPORT_PROFILES = [
+    "Cisco-Device",
+    "Macintosh-Workstation",
+    "Microsoft-Workstation",
+    "RedHat-Workstation",
+    "VMWare-Device",
+    "Windows10-Workstation",
+    "Windows11-Workstation",
+    "Xerox-Device",
+]
+
+
+def profiles_by_probe_source(profiled: DataFrame, profiles: list[str] = PROBE_REPORT_PROFILES) -> DataFrame:
+    """Per probe source, one event count column per listed profile (0 when none).
+
+    A pivot with its values fixed up front: one pass of conditional counts,
+    no extra job to discover the pivot values.
+    """
     return profiled.groupBy("source").agg(
         *[F.count_if(F.col("endpoint_profile") == p).alias(p) for p in profiles])
 
 
+def profiles_by_probe(spark: SparkSession, root: str) -> DataFrame:
+    return profiles_by_probe_source(load_table(spark, root, "profiled_endpoints"))
+
+
+PROFILES_BY_PROBE_SQL = "SELECT source, " + ", ".join(
+    f"count(*) FILTER (WHERE endpoint_profile = '{p}') AS \"{p}\"" for p in PROBE_REPORT_PROFILES
+) + " FROM profiled_endpoints GROUP BY source"
+
+
 def logical_members(current: DataFrame, logical: DataFrame) -> DataFrame:
     """Endpoints whose policy equals a logical profile's whole assigned_policies text."""
     prof = bounded_broadcast(logical.select("logical_profile", "assigned_policies")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from nacflow.operators.graph import connected_components, with_component_size
+from nacflow.operators.graph import connected_components
 from nacflow.plans import analytics
 from nacflow.sources.sql_files import run_sql
 from tests.conftest import assert_same, duck_rows

@@ -88,3 +88,18 @@ def test_location_rollup_law(spark, root):
             .groupBy("parent").agg(F.sum("total").alias("kids")))
     joined = out.join(kids, out.path == kids.parent, "inner").filter(F.col("total") < F.col("kids"))
     assert joined.count() == 0
+
+
+def test_outcomes_by_day_and_node(spark, root, duck):
+    assert_same(auth.auths_by_day_node(spark, root), duck, auth.AUTHS_BY_DAY_NODE_SQL, ordered=True)
+
+
+def test_exact_median_even_and_odd_counts(spark):
+    from datetime import datetime
+    rows = [(datetime(2026, 11, 1, 1), 1), (datetime(2026, 11, 1, 2), 2), (datetime(2026, 11, 1, 3), None),
+            (datetime(2026, 11, 2, 1), 5), (datetime(2026, 11, 2, 2), 7), (datetime(2026, 11, 2, 3), 7),
+            (datetime(2026, 11, 3, 1), None)]
+    df = spark.createDataFrame(rows, "timestamp timestamp_ntz, response_time long").withColumns(
+        {"passed": F.lit("Pass")})
+    got = {r["day"].day: r["median_resp_ms"] for r in auth.outcomes_by_day(df).collect()}
+    assert got == {1: 2, 2: 7, 3: None}

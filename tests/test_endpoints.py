@@ -80,3 +80,7 @@ def test_state_merge_any_split_or_order(spark, tmp_path):
     first = [r for r in ta if r[0] == "AA:00:00:00:00:01"][0]
     assert first[1] == 3 and first[-2] == 2  # id 3 wins (version 2, later update); two versions seen
     assert [r for r in ta if r[0] == "AA:00:00:00:00:02"][0][1] == 5  # tie on version and NULL time: highest id
+
+
+def test_profiles_by_probe(spark, root, duck):
+    assert_same(ep.profiles_by_probe(spark, root), duck, ep.PROFILES_BY_PROBE_SQL)

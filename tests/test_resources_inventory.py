@@ -110,3 +110,31 @@ def test_plain_column_names():
     assert provisioning.plain_column_name("Authentication:Shared Secret:String(128)") == "authentication_shared_secret"
     assert provisioning.plain_column_name("Expiry Date(MM/dd/yyyy)") == "expiry_date"
     assert provisioning.plain_column_name("IP Address:Subnets(a.b.c.d/m#....):Required") == "ip_address"
+
+
+def test_endpoint_payloads_round_trip(spark, root):
+    import json
+    out = provisioning.endpoint_create_payloads(spark, root)
+    rows = out.collect()
+    assert rows and len({r["mac_address"] for r in rows}) == len(rows)
+    doc = json.loads(rows[0]["payload"])["ERSEndPoint"]
+    assert doc["mac"] == rows[0]["mac_address"] and "groupId" in doc
+
+
+def test_dhms(spark):
+    from nacflow.functions.text import dhms
+    df = spark.createDataFrame([(0,), (59,), (3600,), (93784,), (None,)], "s long")
+    assert [r[0] for r in df.select(dhms("s")).collect()] == ["0s", "59s", "1h", "1d 2h 3m 4s", None]
+
+
+def test_recent_rows_prunes_date_partitions(spark, tmp_path):
+    from nacflow.functions.timeutil import recent_rows
+    df = spark.createDataFrame([(1, "2026-11-01 10:00:00"), (2, "2026-11-30 23:30:00")], "id long, t string") \
+        .select("id", F.col("t").cast("timestamp_ntz").alias("timestamp")) \
+        .withColumn("event_date", F.to_date("timestamp"))
+    df.write.partitionBy("event_date").parquet(str(tmp_path / "t"))
+    landed = spark.read.parquet(str(tmp_path / "t"))
+    out = recent_rows(landed, "timestamp", "2026-12-01 00:00:00", hours=1)
+    assert [r["id"] for r in out.collect()] == [2]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
