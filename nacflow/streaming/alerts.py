@@ -1,10 +1,13 @@
 """Notification messages for new endpoints, per period.
 
 A period with at most ``max_items`` new endpoints yields one message per
-endpoint; a busier period yields one summary message.  Alerts are written
-partitioned by period with dynamic partition overwrite, so reprocessing a
-period replaces its messages and never duplicates them (the same function
-serves a ``foreachBatch`` sink).
+endpoint; a busier period yields one summary message.  Each processing
+batch writes its messages to its own ``batch_id=<n>`` folder (a rerun of
+the batch overwrites it), and readers take, per period, the messages of the
+newest batch that produced that period.  Reprocessing a period therefore
+replaces its messages and never duplicates them, and a batch writes only a
+few files however many periods it touches.  The same writer serves a
+``foreachBatch`` sink.
 """
 
 from __future__ import annotations
@@ -39,16 +42,16 @@ def endpoint_alerts(new_endpoints: DataFrame, max_items: int = 3) -> DataFrame:
     return small.unionByName(big)
 
 
-def write_alerts(alerts: DataFrame, path: str) -> None:
-    spark = alerts.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (alerts.withColumn("period", F.date_format("period_start", "yyyyMMddHH")).repartition("period")
-     .write.mode("overwrite").partitionBy("period").parquet(path))
+def write_alerts(alerts: DataFrame, path: str, batch_id: int = 0) -> None:
+    alerts.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType(list(ALERT_SCHEMA.fields) + [StructField("period", StringType())])
-    return spark.read.schema(schema).parquet(path).drop("period")
+    """Current messages: per period, those of the newest batch that wrote it."""
+    schema = StructType(list(ALERT_SCHEMA.fields) + [StructField("batch_id", LongType())])
+    rows = spark.read.schema(schema).parquet(path)
+    newest = rows.groupBy("period_start").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["period_start", "batch_id"], "left_semi").drop("batch_id")
 
 
 def alerts_from_snapshots(spark: SparkSession, snapshots: DataFrame, ouis: DataFrame, path: str,

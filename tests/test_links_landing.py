@@ -105,3 +105,20 @@ def test_csv_quoting(spark, tmp_path):
     assert '"a,b"' in text and '"say ""hi"""' in text and "1,\"a,b\",\"say \"\"hi\"\"\",,plain" in text
     rows = sorted(tuple(r) for r in back.collect())
     assert rows[0] == ("1", "a,b", 'say "hi"', None, "plain")
+
+
+def test_alert_messages_and_reprocessing(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from nacflow.streaming import alerts
+    def h(m):
+        return datetime(2026, 11, 2, 10, m, tzinfo=timezone.utc)
+
+    rows = [("AA:00:00:00:00:0%d" % i, h(i)) for i in range(5)] + [("BB:00:00:00:00:01", datetime(2026, 11, 2, 11, 5, tzinfo=timezone.utc))]
+    df = spark.createDataFrame(rows, "mac string, created timestamp")
+    path = str(tmp_path / "alerts")
+    alerts.write_alerts(alerts.endpoint_alerts(df), path, 0)
+    alerts.write_alerts(alerts.endpoint_alerts(df.filter("mac like 'BB%'")), path, 1)
+    got = sorted((r["period_start"].hour, r["message_no"], r["title"], r["endpoint_count"], r["mac"])
+                 for r in alerts.read_alerts(spark, path).collect())
+    assert got == [(10, 1, "New Endpoints: 5", 5, None), (11, 1, "New Endpoint: BB:00:00:00:00:01", 1, "BB:00:00:00:00:01")]
