@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nacflow.functions.mac import ASCII_PUNCTUATION, colon_mac, normalize_mac, strip_outer_whitespace, usable_mac
 from nacflow.functions.timeutil import AS_OF, day_of, hour_ntz, ntz, parse_ts
 from nacflow.operators.graph import connected_components, with_component_size
+from nacflow.operators.lookup import bounded_broadcast
 from nacflow.plans.endpoints import current_endpoints, enrich_vendor, registry
 from nacflow.sources.tables import load_table
 
@@ -262,6 +263,8 @@ def classify_profiles(current: DataFrame, ouis: DataFrame, profiled: DataFrame,
                        .select(F.col("endpoint_id").alias("mac_address"), "endpoint_profile"),
                        "mac_address", "endpoint_profile")
     oui_prior = _shares(train, "oui", "endpoint_policy")
+    # Vendor priors are bounded by registered vendors times labels; broadcasting
+    # them keeps the frequent 'Unknown' vendor from skewing a shuffle join.
     vendor_prior = _shares(train, "vendor", "endpoint_policy")
     w = EVIDENCE_WEIGHTS
     evidence = (
@@ -269,7 +272,7 @@ def classify_profiles(current: DataFrame, ouis: DataFrame, profiled: DataFrame,
         .union(targets.join(probe_ev, "mac_address").select("mac_address", "label",
                                                              (F.col("share") * w["probe"]).alias("s")))
         .union(targets.join(oui_prior, "oui").select("mac_address", "label", (F.col("share") * w["oui"]).alias("s")))
-        .union(targets.join(vendor_prior, "vendor").select("mac_address", "label",
+        .union(targets.join(bounded_broadcast(vendor_prior), "vendor").select("mac_address", "label",
                                                            (F.col("share") * w["vendor"]).alias("s"))))
     scored = (evidence.join(F.broadcast(known), "label", "left_semi")
               .groupBy("mac_address", "label").agg(F.sum("s").alias("s")))

@@ -21,6 +21,7 @@ from nacflow.sinks.files import read_csv_text, write_csv, write_json_lines
 from nacflow.sources.tables import load_table
 
 SPAN_START, SPAN_END = "2026-11-01 00:00:00", "2026-12-01 00:00:00"
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def _code_name() -> Column:
@@ -69,7 +70,10 @@ def land(spark: SparkSession, df: DataFrame, checks, table: str, quarantine: str
     valid = valid.withColumn("event_date", day_of("timestamp"))
     for name, expr in (extra or {}).items():
         valid = valid.withColumn(name, expr)
-    valid.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(table)
+    # No repartition by date: a day can hold a large share of the rows, so the
+    # tasks of the id shuffle write their own files into each date folder.
+    (valid.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy("event_date").parquet(table))
 
 
 def read_landed(spark: SparkSession, table: str, schema: StructType, extra: list[StructField] = ()) -> DataFrame:

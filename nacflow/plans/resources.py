@@ -235,7 +235,7 @@ RESOURCE_SCHEMA = StructType([StructField(c, StringType(), True) for c in RESOUR
 
 def snapshot_export(resources: DataFrame, path: str) -> None:
     """Write resource rows as one Parquet folder per resource type, replacing the previous snapshot."""
-    resources.repartition("resource_type").write.mode("overwrite").partitionBy("resource_type").parquet(path)
+    resources.write.mode("overwrite").option("maxRecordsPerFile", 5_000_000).partitionBy("resource_type").parquet(path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
