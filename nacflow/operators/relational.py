@@ -172,3 +172,26 @@ def union_records(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def rank_within(df: DataFrame, key: str, order: Sequence[str], name: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Dense 1-based position of each row within its ``key`` group by ``order``.
+
+    Safe for hot keys: rows are range-partitioned on (key, order), so one
+    large group spreads over several tasks.  Each task numbers its own rows
+    per key, and a small table of per-(key, task) counts gives every task
+    the number of rows of that key in earlier tasks.  ``order`` must be
+    unique within a key.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*order)))
+    counts = ranged.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (local.join(before.select(key, "_part", "_offset"), [key, "_part"], "inner")
+            .withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
+            .drop("_part", "_local", "_offset"))

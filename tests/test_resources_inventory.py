@@ -138,3 +138,15 @@ def test_recent_rows_prunes_date_partitions(spark, tmp_path):
     assert [r["id"] for r in out.collect()] == [2]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_rank_within_hot_key_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from nacflow.operators.relational import rank_within
+    rows = [("hot", f"u{i:04d}") for i in range(300)] + [("cold", "a"), ("cold", "b"), ("x", "z")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    got = {(r["k"], r["v"]): r["rank"] for r in rank_within(df, "k", ["v"], partitions=7).collect()}
+    want = {(r["k"], r["v"]): r["r"] for r in
+            df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("v"))).collect()}
+    assert got == want
