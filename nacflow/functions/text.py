@@ -36,3 +36,16 @@ def dhms(seconds) -> Column:
              F.when(s % 60 > 0, F.concat((s % 60).cast("string"), F.lit("s")))]
     text = F.concat_ws(" ", *parts)
     return F.when(s.isNull(), F.lit(None).cast("string")).when(text == "", F.lit("0s")).otherwise(text)
+
+
+def percent_text(c) -> Column:
+    """Whole percentage as display text, e.g. ``12%`` (NULL stays NULL)."""
+    v = _col(c)
+    return F.when(v.isNotNull(), F.concat(F.round(v, 0).cast("bigint").cast("string"), F.lit("%")))
+
+
+def unit_text(c, unit: str = "ms", width: int = 0) -> Column:
+    """Whole number with a unit, left-padded to ``width``, e.g. ``   34ms``."""
+    v = _col(c)
+    text = F.concat(F.round(v, 0).cast("bigint").cast("string"), F.lit(unit))
+    return F.when(v.isNotNull(), F.lpad(text, width, " ") if width else text)

@@ -30,13 +30,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         nb = (both.join(labels.select(F.col("node").alias("b"), F.col("comp").alias("nc")), "b")
               .groupBy("a").agg(F.min("nc").alias("nc")))
         step = labels.join(nb, labels.node == nb.a, "left").select(
-            "node", F.least("comp", F.coalesce("nc", "comp")).alias("comp"))
+            "node", F.col("comp").alias("old"), F.least("comp", F.coalesce("nc", "comp")).alias("comp"))
         hop = step.alias("s").join(step.alias("t"), F.col("s.comp") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.comp"), F.coalesce(F.col("t.comp"), F.col("s.comp")))
-            .alias("comp")).checkpoint()
-        changed = hop.join(labels.withColumnRenamed("comp", "old"), "node").filter(F.col("comp") != F.col("old"))
-        labels = hop
-        if changed.limit(1).count() == 0:
+            F.col("s.node").alias("node"), F.col("s.old").alias("old"),
+            F.least(F.col("s.comp"), F.coalesce(F.col("t.comp"), F.col("s.comp"))).alias("comp")).checkpoint()
+        labels = hop.select("node", "comp")
+        if hop.filter(F.col("comp") != F.col("old")).limit(1).count() == 0:
             break
     return labels
 

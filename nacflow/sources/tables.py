@@ -20,10 +20,10 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     ensure_utc(spark)
     schema = TABLES.get(name)
-    reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+        return spark.read.schema(schema).parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return df.toDF(*[c.lower() for c in df.columns])
 
 
 def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:

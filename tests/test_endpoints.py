@@ -84,3 +84,12 @@ def test_state_merge_any_split_or_order(spark, tmp_path):
 
 def test_profiles_by_probe(spark, root, duck):
     assert_same(ep.profiles_by_probe(spark, root), duck, ep.PROFILES_BY_PROBE_SQL)
+
+
+def test_vendor_ouis_by_name_or_pattern(spark):
+    ouis = spark.createDataFrame([("000001", "Acme Inc"), ("000002", "Acme Inc"), ("000003", "ACME Labs"),
+                                  ("000004", "Other")], "oui string, organization string")
+    assert ep.find_vendor_ouis(ouis, "Acme Inc").count() == 2
+    assert ep.find_vendor_ouis(ouis, "^acme", exact=False).count() == 3
+    per = {r["organization"]: (r["oui_count"], list(r["ouis"])) for r in ep.ouis_per_vendor(ouis).collect()}
+    assert per["Acme Inc"] == (2, ["000001", "000002"])

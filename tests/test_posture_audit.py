@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from nacflow.plans import audit, posture
+from nacflow.plans import audit, listings, posture
 from tests.conftest import assert_same
 
 CASES = [
@@ -18,6 +18,9 @@ CASES = [
     (audit.system_daily, audit.SYSTEM_DAILY_SQL, True),
     (audit.system_last_hour, audit.SYSTEM_LAST_HOUR_SQL, True),
     (audit.network_devices_listing, audit.NETWORK_DEVICES_LISTING_SQL, True),
+    (listings.profiled_endpoints_latest, listings.PROFILED_ENDPOINTS_LATEST_SQL, True),
+    (listings.system_summary_first, listings.SYSTEM_SUMMARY_FIRST_SQL, True),
+    (listings.logical_profiles_listing, listings.LOGICAL_PROFILES_LISTING_SQL, True),
 ]
 
 
@@ -48,3 +51,21 @@ def test_node_kpis_cover_nodes(spark, root):
     out = audit.node_kpis(spark, root)
     assert out.count() > 0
     assert out.filter(F.col("requests") < 0).count() == 0
+
+
+
+def test_display_text(spark):
+    from nacflow.functions.text import percent_text, unit_text
+    df = spark.createDataFrame([(12.4, 34), (None, None)], "p double, ms long")
+    got = [tuple(r) for r in df.select(percent_text("p"), unit_text("ms", "ms", 6)).collect()]
+    assert got == [("12%", "  34ms"), (None, None)]
+
+
+def test_project_show_hide(spark):
+    from nacflow.operators.relational import project
+    df = spark.createDataFrame([(1, "a", "b")], "id long, x string, y string")
+    assert project(df, show=["x", "nope"]).columns == ["x"]
+    assert project(df, hide=["x"], noid=True).columns == ["y"]
+    import pytest as _pytest
+    with _pytest.raises(ValueError):
+        project(df, show=["x"], hide=["y"])
