@@ -3,6 +3,6 @@
 Each module holds DataFrame-in/DataFrame-out transforms plus a job function
 per registered query that takes ``(spark, root)``, loads the landed tables
 below ``root`` and returns the result DataFrame.  Where SQL states a result
-exactly, a DuckDB-dialect reference query sits beside the job as a
+exactly, an expected-result query in DuckDB dialect sits beside the job as a
 ``*_SQL`` constant; the tests compare both.
 """

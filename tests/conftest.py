@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-data folder, and a
-comparison of a Spark result with a DuckDB reference query."""
+comparison of a Spark result with an expected-result query run in DuckDB."""
 
 from __future__ import annotations
 

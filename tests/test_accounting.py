@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, duck, job, sql, ordered):
+def test_matches_expected_sql(spark, root, duck, job, sql, ordered):
     assert_same(job(spark, root), duck, sql, ordered=ordered)
 
 
@@ -40,6 +40,7 @@ def _acct_rows(spark, rows):
 def test_session_states_hand_made(spark):
     t = datetime(2026, 11, 30, 12, 0)
     old = datetime(2026, 11, 20, 12, 0)
+    # made-up accounting records for the test
     df = _acct_rows(spark, [
         # start -> interim -> stop: max code is 3002, so the max-code rule says interim
         dict(id=1, timestamp=t, acct_session_id="a", acct_status_type="Start", syslog_message_code=3000),

@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, duck, job, sql, ordered):
+def test_matches_expected_sql(spark, root, duck, job, sql, ordered):
     assert_same(job(spark, root), duck, sql, ordered=ordered)
 
 

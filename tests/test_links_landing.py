@@ -65,7 +65,7 @@ LANDING = [
 
 
 @pytest.mark.parametrize("job,sql", LANDING, ids=[c[0].__name__ for c in LANDING])
-def test_landing_matches_reference_sql(spark, root, duck, job, sql):
+def test_landing_matches_expected_sql(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck, sql)
 
 

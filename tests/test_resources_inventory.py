@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, duck, job, sql):
+def test_matches_expected_sql(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck, sql)
 
 
@@ -85,6 +85,7 @@ def _brute_force_names(people, existing):
 
 
 def test_assign_usernames_matches_sequential_assignment(spark):
+    # made-up people and login names for the test
     people = [("amy.lee", "amy", "lee"), ("al.lee", "al", "lee"), ("ann.leeds", "ann", "leeds"),
               ("bob.abcdefghijk", "bob", "abcdefghijk"), ("bo.abcdefghxyz", "bo", "abcdefghxyz"),
               ("c.d", "c", "d")]
