@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nacflow.functions.numeric import ratio_half_up
 from nacflow.functions.timeutil import AS_OF, before, day_of, hour_ntz, ntz, on_day, recent_rows
+from nacflow.operators.lookup import bounded_broadcast
 from nacflow.operators.relational import top_k
 from nacflow.sources.tables import load_table
 
@@ -388,7 +389,7 @@ GROUP BY acct_session_id
 
 def session_trace(df: DataFrame, session_ids: DataFrame, as_of=AS_OF, n: int = 50) -> DataFrame:
     """First ``n`` events of the given session(s) with a per-event state."""
-    rows = df.join(F.broadcast(session_ids.select("acct_session_id")), "acct_session_id", "left_semi")
+    rows = df.join(bounded_broadcast(session_ids.select("acct_session_id")), "acct_session_id", "left_semi")
     code = F.col("syslog_message_code")
     state = (F.when(code == STOP, "stopped").when(code == INTERIM, "interim")
              .when(code == START, "started")

@@ -274,7 +274,7 @@ def classify_profiles(current: DataFrame, ouis: DataFrame, profiled: DataFrame,
         .union(targets.join(oui_prior, "oui").select("mac_address", "label", (F.col("share") * w["oui"]).alias("s")))
         .union(targets.join(bounded_broadcast(vendor_prior), "vendor").select("mac_address", "label",
                                                            (F.col("share") * w["vendor"]).alias("s"))))
-    scored = (evidence.join(F.broadcast(known), "label", "left_semi")
+    scored = (evidence.join(bounded_broadcast(known), "label", "left_semi")
               .groupBy("mac_address", "label").agg(F.sum("s").alias("s")))
     best = scored.groupBy("mac_address").agg(
         F.min_by("label", F.struct((-F.col("s")).alias("neg"), F.col("label"))).alias("predicted_policy"),
