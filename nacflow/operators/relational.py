@@ -119,17 +119,31 @@ def median_inputs(df: DataFrame, keys, value: str) -> DataFrame:
     keys = _cols(keys)
     hist = (df.filter(F.col(value).isNotNull())
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
+    return histogram_medians(hist, keys, value, "_n")
+
+
+def histogram_medians(hist: DataFrame, keys, value: str, count: str, extra: Sequence[Column] = ()) -> DataFrame:
+    """Middle values per key from (key, value, count) rows in one pipeline.
+
+    Rows with a NULL ``value`` stay in (so ``extra`` aggregates such as sums
+    of other counts see them) but do not count toward the median.  The window
+    and the final aggregate share the same clustering, so after the
+    histogram's shuffle there is one more exchange by key and no join.
+    """
+    keys = _cols(keys)
+    weight = F.when(F.col(value).isNotNull(), F.col(count)).otherwise(F.lit(0))
+    running = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
-    hist = (hist.withColumn("_cum", F.sum("_n").over(running))
-            .withColumn("_tot", F.sum("_n").over(whole)))
+    h = (hist.withColumn("_w", weight).withColumn("_cum", F.sum("_w").over(running))
+         .withColumn("_tot", F.sum("_w").over(whole)))
     lo_pos = F.floor((F.col("_tot") + 1) / 2)
     hi_pos = F.floor(F.col("_tot") / 2) + 1
-    return hist.groupBy(*keys).agg(
-        F.min(F.when(F.col("_cum") >= lo_pos, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= hi_pos, F.col(value))).alias("_hi"),
-        F.max("_tot").alias("_count"))
+    usable = F.col(value).isNotNull() & (F.col("_w") > 0)
+    return h.groupBy(*keys).agg(
+        F.min(F.when(usable & (F.col("_cum") >= lo_pos), F.col(value))).alias("_lo"),
+        F.min(F.when(usable & (F.col("_cum") >= hi_pos), F.col(value))).alias("_hi"),
+        F.max("_tot").alias("_count"), *extra)
 
 
 def median_half_up(lo: str = "_lo", hi: str = "_hi") -> Column:

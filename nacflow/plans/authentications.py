@@ -13,7 +13,7 @@ from nacflow.functions.numeric import mean_half_up_whole, percent_half_up, ratio
 from nacflow.functions.text import drop_chars, ellipsize
 from nacflow.functions.timeutil import AS_OF, cut_seconds, day_of, days_before_as_of, hour_ntz, recent_rows
 from nacflow.operators.relational import (
-    column_widths, median_half_up, median_inputs, page, top_k, top_percent_with_ties,
+    column_widths, histogram_medians, median_half_up, page, top_k, top_percent_with_ties,
 )
 from nacflow.sources.tables import load_table
 
@@ -155,18 +155,16 @@ COLUMN_WIDTHS_SQL = _widths_sql()
 
 def outcomes_by_day(df: DataFrame) -> DataFrame:
     """Pass/fail counts, failure percentage, exact median and max latency per day."""
-    days = df.withColumn("day", day_of("timestamp"))
-    counts = days.groupBy("day").agg(*_outcomes(), F.max("response_time").alias("max_resp_ms"))
-    med = median_inputs(days, ["day"], "response_time").select(
-        "day", median_half_up().alias("median_resp_ms"))
-    return (counts.join(med, "day", "left")
-            .select("day", "passed", "failed", "total", _fail_pct(), "median_resp_ms", "max_resp_ms")
-            .orderBy("day"))
+    return outcomes_by(df, [], "day")
 
 
 def outcomes_by(df: DataFrame, keys: list[str], grain: str | None = "day") -> DataFrame:
     """Outcomes, failure percentage, exact median and max latency by a time
-    bucket (day, hour or minute) and any attempt attributes."""
+    bucket (day, hour or minute) and any attempt attributes.
+
+    One scan builds a (group, latency) histogram with outcome counts; the
+    totals and the exact median both come from it in a single pipeline.
+    """
     cols = list(keys)
     if grain == "day":
         df = df.withColumn("day", day_of("timestamp"))
@@ -174,10 +172,14 @@ def outcomes_by(df: DataFrame, keys: list[str], grain: str | None = "day") -> Da
     elif grain:
         df = df.withColumn(grain, F.date_trunc(grain, "timestamp").cast("timestamp_ntz"))
         cols = [grain] + cols
-    counts = df.groupBy(*cols).agg(*_outcomes(), F.max("response_time").alias("max_resp_ms"))
-    med = median_inputs(df, cols, "response_time").select(*cols, median_half_up().alias("median_resp_ms"))
-    return (counts.join(med, cols, "left")
-            .select(*cols, "passed", "failed", "total", _fail_pct(), "median_resp_ms", "max_resp_ms")
+    hist = df.groupBy(*cols, "response_time").agg(
+        F.count_if(F.col("passed") == PASS).alias("p"), F.count_if(F.col("passed") == FAIL).alias("f"),
+        F.count(F.lit(1)).alias("n"))
+    summary = histogram_medians(hist, cols, "response_time", "n", [
+        F.sum("p").alias("passed"), F.sum("f").alias("failed"), F.sum("n").alias("total"),
+        F.max("response_time").alias("max_resp_ms")])
+    return (summary.select(*cols, "passed", "failed", "total", _fail_pct(),
+                           median_half_up().alias("median_resp_ms"), "max_resp_ms")
             .orderBy(*cols))
 
 
