@@ -655,7 +655,8 @@ def frequent_failures(df: DataFrame, share: float = 0.005) -> DataFrame:
     fails = df.filter(F.col("passed") == FAIL).select(usable_mac("calling_station_id").alias("mac")) \
         .filter(F.col("mac").isNotNull())
     counts = fails.groupBy("mac").agg(F.count(F.lit(1)).alias("failures_estimate"))
-    total = fails.agg(F.count(F.lit(1)).alias("f"))
+    # The total is summed from the per-MAC counts, so the subquery reuses their shuffle.
+    total = counts.agg(F.sum("failures_estimate").alias("f"))
     return counts.filter(F.col("failures_estimate") > total.scalar() * F.lit(share))
 
 
