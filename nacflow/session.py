@@ -4,7 +4,6 @@ shared folder that write jobs use.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,24 +11,29 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
-def build_session(master: str = "local[*]", app: str = "nacflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", app: str = "nacflow",
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
-    On a cluster, pass the cluster master and a shuffle partition count
+    Pass ``master=None`` under ``spark-submit`` to keep the submitted master.
+    On a cluster, use a shuffle partition count
     sized so that each partition holds roughly 128-256 MB at the target
     scale; AQE then coalesces small partitions and splits skewed ones.
     """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app)
+        builder
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -62,12 +66,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/nacflow/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python-side helpers can open a path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -69,3 +69,14 @@ def test_project_show_hide(spark):
     import pytest as _pytest
     with _pytest.raises(ValueError):
         project(df, show=["x"], hide=["y"])
+
+
+def test_catalog_resolves_every_job():
+    from nacflow.jobs import CATALOG, resolve
+    assert all(callable(resolve(name)) for name in CATALOG)
+
+
+def test_cli_runs_a_job(spark, root, capsys):
+    from nacflow.__main__ import main
+    assert main(["run", "acct_code_counts", "--root", root, "--show", "3"]) == 0
+    assert "syslog_message_code" in capsys.readouterr().out
