@@ -98,11 +98,12 @@ DETAIL_SCHEMA = (
     "NetworkDeviceIPList: array<struct<ipaddress: string, mask: int>>, NetworkDeviceGroupList: array<string>>>")
 
 
-def network_device_details(df: DataFrame) -> DataFrame:
+def network_device_details(df: DataFrame, drop_id: bool = False) -> DataFrame:
     """Listed network devices replaced by their fetched detail documents.
 
     Listed ids and details are joined on (host, id); listed ids without a
-    detail document are left out.
+    detail document are left out.  ``drop_id`` removes the id column, as for
+    payloads that are posted back to another deployment.
     """
     bodies = usable_bodies(df)
     listed = (resource_elements(bodies.filter(F.col("resource_type") == "networkdevice")
@@ -112,13 +113,14 @@ def network_device_details(df: DataFrame) -> DataFrame:
     details = (bodies.select("host", "fetched_at", doc.alias("d")).filter(F.col("d").isNotNull()
                                                                         & F.col("d.id").isNotNull())
                .groupBy("host", F.col("d.id").alias("id")).agg(F.max_by("d", F.struct("fetched_at")).alias("d")))
-    return listed.join(details, ["host", "id"], "inner").select(
+    out = listed.join(details, ["host", "id"], "inner").select(
         "host", "id", F.col("d.name").alias("name"), F.col("d.profileName").alias("profile_name"),
         F.col("d.coaPort").alias("coa_port"),
         F.col("d.authenticationSettings.networkProtocol").alias("network_protocol"),
         F.transform("d.NetworkDeviceIPList",
                     lambda x: F.concat(x["ipaddress"], F.lit("/"), x["mask"].cast("string"))).alias("ip_addresses"),
         F.col("d.NetworkDeviceGroupList").alias("device_groups"))
+    return out.drop("id") if drop_id else out
 
 
 def ers_resource_details(spark: SparkSession, root: str) -> DataFrame:
