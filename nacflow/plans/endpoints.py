@@ -473,35 +473,56 @@ def merge_state(state: DataFrame | None, snapshots: DataFrame) -> DataFrame:
 
 
 class EndpointStateTable:
-    """A current-state endpoint table kept as numbered Parquet generations.
-
-    Each merge writes generation n+1 from generation n plus the new
-    snapshots; readers take the newest generation.  Writing a new generation
-    instead of rewriting in place keeps the table readable during a merge
-    and lets a failed merge be retried without loss.
+    """A current-state endpoint table kept as numbered Parquet generations per MAC bucket.
+
+    Rows are spread over ``buckets`` by a hash of the MAC.  A merge reads the
+    newest generation of only the buckets its snapshots touch, merges, and
+    writes those buckets as a new generation; untouched buckets are neither
+    read nor rewritten, so a merge costs in proportion to the batch, not the
+    table.  Readers take the newest generation of every bucket.  Writing new
+    generations instead of rewriting in place keeps the table readable during
+    a merge and lets a failed merge be retried without loss.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("mac_address"), F.lit(self.buckets)).cast("int")
 
-    def _generations(self) -> list[int]:
+    def _latest(self) -> DataFrame | None:
+        """(bucket, generation) of the newest generation per bucket (partition metadata only)."""
         try:
-            gens = self.spark.read.parquet(self.path).select("generation").distinct().collect()
+            parts = self.spark.read.parquet(self.path).select("bucket", "generation")
         except Exception:
-            return []
-        return sorted(r[0] for r in gens)
+            return None
+        return parts.groupBy("bucket").agg(F.max("generation").alias("generation"))
 
-    def current_state(self) -> DataFrame | None:
-        gens = self._generations()
-        if not gens:
+    def current_state(self, buckets: list[int] | None = None) -> DataFrame | None:
+        latest = self._latest()
+        if latest is None:
             return None
-        return self.spark.read.parquet(self.path).filter(F.col("generation") == gens[-1]).drop("generation")
+        rows = self.spark.read.parquet(self.path)
+        if buckets is not None:
+            rows = rows.filter(F.col("bucket").isin(*buckets))
+            latest = latest.filter(F.col("bucket").isin(*buckets))
+        return rows.join(F.broadcast(latest), ["bucket", "generation"], "left_semi")
 
     def merge(self, snapshots: DataFrame) -> None:
-        gens = self._generations()
-        nxt = (gens[-1] + 1) if gens else 1
-        merged = merge_state(self.current_state(), snapshots)
-        merged.withColumn("generation", F.lit(nxt)).write.mode("append").partitionBy("generation").parquet(self.path)
+        incoming = snapshots.withColumn("bucket", self._bucket())
+        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        latest = self._latest()
+        nxt = 1
+        if latest is not None:
+            top = latest.agg(F.max("generation")).first()[0]
+            nxt = (top or 0) + 1
+        state = self.current_state(touched)
+        base = None if state is None else state.drop("generation")
+        merged = merge_state(None if base is None else base.drop("bucket"), incoming.drop("bucket"))
+        (merged.withColumn("bucket", self._bucket()).withColumn("generation", F.lit(nxt))
+         .write.mode("append").partitionBy("bucket", "generation").parquet(self.path))
 
     def table(self) -> DataFrame:
         state = self.current_state()

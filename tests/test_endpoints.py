@@ -93,3 +93,16 @@ def test_vendor_ouis_by_name_or_pattern(spark):
     assert ep.find_vendor_ouis(ouis, "^acme", exact=False).count() == 3
     per = {r["organization"]: (r["oui_count"], list(r["ouis"])) for r in ep.ouis_per_vendor(ouis).collect()}
     assert per["Acme Inc"] == (2, ["000001", "000002"])
+
+
+def test_state_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    t1 = datetime(2026, 11, 3, tzinfo=timezone.utc)
+    rows = [_snap(i, "AA:00:00:00:00:%02d" % i, 1, t1) for i in range(1, 30)]
+    table = ep.EndpointStateTable(spark, str(tmp_path / "s"), buckets=8)
+    table.merge(spark.createDataFrame(rows, ENDPOINTS_DATA))
+    first_parts = spark.read.parquet(str(tmp_path / "s")).select("bucket", "generation").distinct().count()
+    table.merge(spark.createDataFrame([_snap(99, "AA:00:00:00:00:01", 2, t1)], ENDPOINTS_DATA))
+    parts = spark.read.parquet(str(tmp_path / "s")).select("bucket", "generation").distinct()
+    assert parts.count() == first_parts + 1
+    current = {r["mac_address"]: r["version"] for r in table.table().collect()}
+    assert len(current) == 29 and current["AA:00:00:00:00:01"] == 2
