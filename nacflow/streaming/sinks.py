@@ -5,6 +5,10 @@ Each batch therefore writes only its own folder ``batch_id=<n>`` (a rerun
 overwrites it), and a reader resolves every key to the row of its newest
 batch.  Streaming aggregations in update mode emit the full current value
 of each changed key, so the newest row per key is the current result.
+
+``compact_keyed`` writes the resolved rows up to some batch into a sibling
+``<path>__base/upto=<n>`` folder; readers then combine the newest base with
+the batches after it, so read cost stays bounded as batches accumulate.
 """
 
 from __future__ import annotations
@@ -23,9 +27,42 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
+def _base_path(path: str) -> str:
+    return path.rstrip("/") + "__base"
+
+
+def _newest_base(spark: SparkSession, path: str) -> int | None:
+    try:
+        marks = spark.read.parquet(_base_path(path)).select("upto").distinct().collect()
+    except Exception:
+        return None
+    return max((r[0] for r in marks), default=None)
+
+
+def _rows(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.parquet(path)
+    upto = _newest_base(spark, path)
+    if upto is None:
+        return rows
+    base = (spark.read.parquet(_base_path(path)).filter(F.col("upto") == upto)
+            .withColumn("batch_id", F.col("upto").cast(rows.schema["batch_id"].dataType)).drop("upto"))
+    return base.unionByName(rows.filter(F.col("batch_id") > upto))
+
+
 def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Current value per key: the row written by the highest batch id."""
-    rows = spark.read.parquet(path)
+    rows = _rows(spark, path)
     payload = [c for c in columns if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), "batch_id").alias("r"))
     return latest.select(*[F.col(c) if c in keys else F.col(f"r.{c}").alias(c) for c in columns])
+
+
+def compact_keyed(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> int:
+    """Write the resolved rows up to the newest batch as a new base; returns that batch id."""
+    rows = _rows(spark, path)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    payload = [c for c in columns if c not in keys]
+    resolved = rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), "batch_id").alias("r")).select(
+        *[F.col(c) if c in keys else F.col(f"r.{c}").alias(c) for c in columns])
+    resolved.write.mode("overwrite").parquet(f"{_base_path(path)}/upto={upto}")
+    return upto

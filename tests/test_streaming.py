@@ -97,3 +97,18 @@ def test_new_endpoint_feed_reports_once(spark, tmp_path):
     got = sorted((r["mac"], r["ieee_oui_org"], r["created"].microsecond)
                  for r in feeds.read_new_endpoint_feed(spark, out + "/feed").collect())
     assert got == [("00:11:22:33:44:55", "Example Networks", 0), ("A0:BB:CC:00:00:01", "Unknown", 0)]
+
+
+def test_keyed_sink_compaction_keeps_results(spark, tmp_path):
+    from nacflow.streaming.sinks import batch_writer, compact_keyed, read_keyed
+    path = str(tmp_path / "keyed")
+    write = batch_writer(path)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    write(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    before = sorted(map(tuple, read_keyed(spark, path, ["k"], ["k", "v"]).collect()))
+    assert compact_keyed(spark, path, ["k"], ["k", "v"]) == 1
+    write(spark.createDataFrame([("b", 5), ("c", 1)], "k string, v long"), 2)
+    write(spark.createDataFrame([("b", 5), ("c", 1)], "k string, v long"), 2)  # replayed batch
+    after = sorted(map(tuple, read_keyed(spark, path, ["k"], ["k", "v"]).collect()))
+    assert before == [("a", 2), ("b", 1)]
+    assert after == [("a", 2), ("b", 5), ("c", 1)]
