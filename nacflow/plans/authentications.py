@@ -283,7 +283,8 @@ def outcomes_by_network(df: DataFrame, groups: DataFrame, as_of=AS_OF, days: int
     by_loc = recent.groupBy("location", *POLICY_KEYS).agg(
         F.max("security_group").alias("security_group"), *_outcomes())
     locs = by_loc.select("location").where(F.col("location").isNotNull()).distinct()
-    suffixes = locs.select("location", F.explode(F.sequence(F.lit(1), F.length("location"))).alias("i")) \
+    # every suffix, down to the empty one (position length + 1)
+    suffixes = locs.select("location", F.explode(F.sequence(F.lit(1), F.length("location") + 1)).alias("i")) \
         .select("location", F.expr("substring(location, i)").alias("network_group"))
     loc_groups = suffixes.join(groups, "network_group", "inner").select("location", "network_group").distinct()
     agg = by_loc.join(loc_groups, "location", "inner").groupBy("network_group", *POLICY_KEYS).agg(

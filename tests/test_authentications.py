@@ -103,3 +103,17 @@ def test_exact_median_even_and_odd_counts(spark):
         {"passed": F.lit("Pass")})
     got = {r["day"].day: r["median_resp_ms"] for r in auth.outcomes_by_day(df).collect()}
     assert got == {1: 2, 2: 7, 3: None}
+
+
+def test_network_groups_match_any_suffix(spark):
+    from datetime import datetime
+    auths = spark.createDataFrame(
+        [(1, datetime(2026, 11, 30, 12), "All Locations#EMEA#FR#Paris", "Pass"),
+         (2, datetime(2026, 11, 30, 12), "All Locations#EMEA#FR#NewParis", "Fail"),
+         (3, datetime(2026, 11, 30, 12), "All Locations#EMEA#DE#Berlin", "Pass")],
+        "id long, timestamp timestamp_ntz, location string, passed string")
+    for c in auth.POLICY_KEYS + ["security_group"]:
+        auths = auths.withColumn(c, F.lit("x"))
+    groups = spark.createDataFrame([("Paris",), ("Berlin",), ("",)], "network_group string")
+    got = {r["network_group"]: (r["passed"], r["failed"]) for r in auth.outcomes_by_network(auths, groups).collect()}
+    assert got == {"Paris": (1, 1), "Berlin": (1, 0), "": (2, 1)}
