@@ -297,15 +297,25 @@ def endpoint_profile_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sql_file(spark: SparkSession, root: str) -> DataFrame:
-    """Run the packaged per-node outcomes query for the last week of the span."""
+    """Run the packaged per-node activity query for the last week of the span."""
     from nacflow.sources.sql_files import run_sql
-    return run_sql(spark, "node_outcomes_since.sql", root, since=datetime(2026, 11, 24), min_attempts=1)
+    return run_sql(spark, "node_activity_since.sql", root, since=datetime(2026, 11, 24))
 
 
 RUN_SQL_FILE_SQL = """
-SELECT ise_node, policy_set_name, count(*) FILTER (WHERE passed = 'Pass') AS passed,
-       count(*) FILTER (WHERE passed = 'Fail') AS failed, count(*) AS total, max(response_time) AS max_resp_ms
-FROM radius_authentications WHERE timestamp > TIMESTAMP '2026-11-24 00:00:00'
-GROUP BY ise_node, policy_set_name HAVING count(*) >= 1
-ORDER BY total DESC, ise_node, policy_set_name
+WITH auth AS (SELECT ise_node, count(*) FILTER (WHERE passed = 'Pass') AS auth_passed,
+                     count(*) FILTER (WHERE passed = 'Fail') AS auth_failed
+              FROM radius_authentications WHERE timestamp > TIMESTAMP '2026-11-24 00:00:00' GROUP BY 1),
+acct AS (SELECT ise_node, count(*) FILTER (WHERE acct_status_type = 'Start') AS sessions_started,
+                count(*) FILTER (WHERE acct_status_type = 'Stop') AS sessions_stopped
+         FROM radius_accounting WHERE timestamp > TIMESTAMP '2026-11-24 00:00:00' GROUP BY 1),
+posture AS (SELECT ise_node, count(*) FILTER (WHERE posture_status = 'Compliant') AS posture_compliant,
+                   count(*) FILTER (WHERE posture_status = 'NonCompliant') AS posture_noncompliant
+            FROM posture_assessments WHERE timestamp > TIMESTAMP '2026-11-24 00:00:00' GROUP BY 1),
+nodes AS (SELECT ise_node FROM auth UNION SELECT ise_node FROM acct UNION SELECT ise_node FROM posture)
+SELECT n.ise_node, coalesce(auth_passed, 0) AS auth_passed, coalesce(auth_failed, 0) AS auth_failed,
+       coalesce(sessions_started, 0) AS sessions_started, coalesce(sessions_stopped, 0) AS sessions_stopped,
+       coalesce(posture_compliant, 0) AS posture_compliant, coalesce(posture_noncompliant, 0) AS posture_noncompliant
+FROM nodes n LEFT JOIN auth USING (ise_node) LEFT JOIN acct USING (ise_node) LEFT JOIN posture USING (ise_node)
+ORDER BY n.ise_node
 """

@@ -49,7 +49,3 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("ignoreNullFields", "false").option("timestampNTZFormat", TS_FORMAT) \
         .option("timestampFormat", TS_FORMAT).json(path)
-
-
-def read_json_lines_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path)
