@@ -96,3 +96,39 @@ def recent_rows(df, ts: str, as_of: str | datetime, **span):
     if "event_date" in df.columns:
         out = out.filter(F.col("event_date") >= F.lit(cutoff.date()))
     return out
+
+
+def in_range(ts, lo: str | datetime, hi: str | datetime | None = None, inclusive_end: bool = False) -> Column:
+    """``lo <= ts < hi`` (an open window when ``hi`` is None).
+
+    ``inclusive_end`` gives SQL ``BETWEEN`` semantics, where a date-only end
+    bound means midnight of that date and is itself included.
+    """
+    c = _col(ts)
+    cond = c >= ntz(lo)
+    if hi is not None:
+        cond &= (c <= ntz(hi)) if inclusive_end else (c < ntz(hi))
+    return cond
+
+
+# Display formats of the time-bucket grains.
+TIME_FORMATS = {
+    "day": "yyyy-MM-dd",
+    "hour": "yyyy-MM-dd HH",
+    "minute": "yyyy-MM-dd HH:mm",
+    "second": "yyyy-MM-dd HH:mm:ss",
+    "millisecond": "yyyy-MM-dd HH:mm:ss.SSS",
+}
+
+
+def time_bucket(ts, grain: str = "day") -> Column:
+    """Calendar date for ``day``; otherwise the ``timestamp_ntz`` truncated to the grain
+    (``year``, ``quarter``, ``month``, ``week``, ``hour``, ``minute``, ``second``)."""
+    if grain == "day":
+        return day_of(ts)
+    return F.date_trunc(grain, _col(ts)).cast("timestamp_ntz")
+
+
+def format_time(ts, grain: str = "second") -> Column:
+    """Text of a timestamp at a grain, e.g. ``2026-11-30 14`` for ``hour``."""
+    return F.date_format(_col(ts), TIME_FORMATS[grain])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nacflow.functions.numeric import ratio_half_up
-from nacflow.functions.timeutil import AS_OF, before, day_of, hour_ntz, ntz, on_day, recent_rows
+from nacflow.functions.timeutil import AS_OF, before, hour_ntz, ntz, on_day, recent_rows, time_bucket
 from nacflow.operators.lookup import bounded_broadcast
 from nacflow.operators.relational import top_k
 from nacflow.sources.tables import load_table
@@ -54,12 +54,7 @@ def message_counts(df: DataFrame, keys: list) -> DataFrame:
 
 def counts_by_time(df: DataFrame, grain: str = "day") -> DataFrame:
     """Message counts per calendar day (or hour/minute bucket), in time order."""
-    if grain == "day":
-        bucket = day_of("timestamp").alias("day")
-    else:
-        bucket = F.date_trunc(grain, "timestamp").cast("timestamp_ntz").alias(grain)
-    name = "day" if grain == "day" else grain
-    return message_counts(df.withColumn(name, bucket), [name]).orderBy(name)
+    return message_counts(df.withColumn(grain, time_bucket("timestamp", grain)), [grain]).orderBy(grain)
 
 
 def acct_counts_by_day(spark: SparkSession, root: str) -> DataFrame:

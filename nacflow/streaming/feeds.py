@@ -22,8 +22,23 @@ from nacflow.streaming.sources import event_time
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+MIN_PERIOD_SECONDS = 5
+
+
+def period_seconds(period: str) -> float:
+    """Seconds in a trigger period such as ``60 seconds`` or ``2 minutes``."""
+    amount, unit = period.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit.lower()]
+    return float(amount) * scale
+
+
 def _trigger(writer, available_now: bool, period: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=period)
+    """Drain what has arrived and stop, or poll every ``period`` (at least 5 seconds)."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    if period_seconds(period) < MIN_PERIOD_SECONDS:
+        raise ValueError(f"trigger period {period!r} is shorter than {MIN_PERIOD_SECONDS} seconds")
+    return writer.trigger(processingTime=period)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

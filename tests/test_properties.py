@@ -38,3 +38,33 @@ def test_mac_rules(spark, values):
         assert r["ok"] == _well_formed(r["v"])
         if len(r["n"]) >= 2:
             assert r["r"] == (r["n"][1] in "26AE")
+
+
+def test_mac_grouping_forms(spark):
+    from nacflow.functions.mac import format_mac
+    df = spark.createDataFrame([("AABBCCDDEEFF",)], "n string")
+    got = df.select(format_mac("n", "-", 2), format_mac("n", ".", 4), format_mac("n", ":", 0)).first()
+    assert tuple(got) == ("AA-BB-CC-DD-EE-FF", "AABB.CCDD.EEFF", "AABBCCDDEEFF")
+
+
+def test_time_helpers(spark):
+    from datetime import datetime
+
+    from nacflow.functions.timeutil import format_time, in_range, time_bucket
+    df = spark.createDataFrame([(datetime(2026, 11, 30, 14, 5, 6, 789000),), (datetime(2026, 12, 1),)],
+                               "ts timestamp_ntz")
+    row = df.select(format_time("ts", "hour"), format_time("ts", "millisecond"),
+                    time_bucket("ts", "quarter")).first()
+    assert row[0] == "2026-11-30 14" and row[1] == "2026-11-30 14:05:06.789"
+    assert row[2] == datetime(2026, 10, 1)
+    assert df.filter(in_range("ts", "2026-11-30", "2026-12-01", inclusive_end=True)).count() == 2
+    assert df.filter(in_range("ts", "2026-11-30", "2026-12-01")).count() == 1
+
+
+def test_trigger_period_floor():
+    import pytest
+
+    from nacflow.streaming.feeds import _trigger, period_seconds
+    assert period_seconds("2 minutes") == 120
+    with pytest.raises(ValueError):
+        _trigger(None, False, "1 seconds")
