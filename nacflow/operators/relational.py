@@ -1,5 +1,6 @@
 """Relational building blocks: latest rows, winners per key, paging, top-k,
-top-percent with ties, conditional pivots, column widths, exact medians.
+top-percent with ties, conditional pivots, column widths, exact medians,
+unions of differing frames and skew-safe ranks within groups.
 
 All of them are expressed so that Catalyst can plan partial (map-side)
 aggregation and avoid single-partition windows over whole tables.
@@ -7,7 +8,6 @@ aggregation and avoid single-partition windows over whole tables.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -176,10 +176,6 @@ def browse(df: DataFrame, columns: Sequence[str] | None = None,
     return out
 
 
-def ceil_percent(n: int, percent: float) -> int:
-    return int(math.ceil(n * percent / 100.0))
-
-
 def union_records(frames: Sequence[DataFrame]) -> DataFrame:
     """Append frames whose columns differ; a missing column is NULL."""
     out = frames[0]
