@@ -62,7 +62,6 @@ def land(spark: SparkSession, df: DataFrame, checks, table: str, quarantine: str
     The clean table is partitioned by event_date; the quarantine keeps every
     rejected record with its reason.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     tagged = with_reason(df, checks)
     (tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
      .write.mode("overwrite").parquet(quarantine))
@@ -72,7 +71,8 @@ def land(spark: SparkSession, df: DataFrame, checks, table: str, quarantine: str
         valid = valid.withColumn(name, expr)
     # No repartition by date: a day can hold a large share of the rows, so the
     # tasks of the id shuffle write their own files into each date folder.
-    (valid.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("event_date").parquet(table))
 
 

@@ -26,7 +26,5 @@ def read_jdbc(spark: SparkSession, url: str, view: str, partition_col: str, lowe
 
 def land_view(df: DataFrame, path: str, ts: str = "timestamp") -> None:
     """Write an ingested view partitioned by the calendar date of ``ts``."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (df.withColumn("event_date", F.to_date(F.col(ts))).write.mode("overwrite")
-     .partitionBy("event_date").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
