@@ -24,6 +24,8 @@ CATALOG = {
     "auths_recent": "plans.authentications:auths_recent",
     "auths_by_day": "plans.authentications:auths_by_day",
     "auths_by_day_node": "plans.authentications:auths_by_day_node",
+    "auths_hourly_summary": "plans.authentications:auths_hourly_summary",
+    "misconfigured_supplicants": "plans.authentications:misconfigured_supplicant_report",
     "auths_by_policy": "plans.authentications:auths_by_policy",
     "auths_by_network": "plans.authentications:auths_by_network",
     "auths_by_security_group": "plans.authentications:auths_by_security_group",
@@ -104,6 +106,7 @@ CATALOG = {
     "endpoint_user_components": "plans.analytics:endpoint_user_components",
     "endpoint_profile_classifier": "plans.analytics:endpoint_profile_classifier",
     "run_sql_file": "plans.analytics:run_sql_file",
+    "endpoint_purge_candidates": "plans.analytics:endpoint_purge_candidates",
     "new_endpoint_alerts": "streaming.alerts:new_endpoint_alerts",
 }
 

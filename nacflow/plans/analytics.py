@@ -319,3 +319,39 @@ SELECT n.ise_node, coalesce(auth_passed, 0) AS auth_passed, coalesce(auth_failed
 FROM nodes n LEFT JOIN auth USING (ise_node) LEFT JOIN acct USING (ise_node) LEFT JOIN posture USING (ise_node)
 ORDER BY n.ise_node
 """
+
+
+def purge_candidates(current: DataFrame, auths: DataFrame, as_of=AS_OF, idle_days: int = 7) -> DataFrame:
+    """Current endpoints idle for ``idle_days``: not updated and not authenticating since.
+
+    Authentication activity is reduced to the latest time per normalized MAC
+    before it meets the endpoints, one row per MAC on each side.
+    """
+    cutoff = ntz(datetime.fromisoformat(str(as_of)) - timedelta(days=idle_days))
+    seen = auths.groupBy(normalize_mac("calling_station_id").alias("k")).agg(F.max("timestamp").alias("last_auth"))
+    ep = current.select("mac_address", "endpoint_policy", "update_time",
+                        F.regexp_replace("mac_address", ":", "").alias("k"))
+    idle_update = F.col("update_time").isNull() | (F.col("update_time") <= F.to_utc_timestamp(cutoff, "UTC"))
+    idle_auth = F.col("last_auth").isNull() | (F.col("last_auth") <= cutoff)
+    return (ep.join(seen, "k", "left").filter(idle_update & idle_auth)
+            .select("mac_address", "endpoint_policy", "update_time", "last_auth"))
+
+
+def endpoint_purge_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return purge_candidates(current_endpoints(load_table(spark, root, "endpoints_data")),
+                            load_table(spark, root, "radius_authentications"))
+
+
+def _purge_sql() -> str:
+    from nacflow.plans.endpoints import CURRENT_SQL
+    return f"""
+WITH c AS ({CURRENT_SQL}),
+s AS (SELECT {_NORM} AS k, max(timestamp) AS last_auth FROM radius_authentications GROUP BY 1)
+SELECT c.mac_address, c.endpoint_policy, c.update_time, s.last_auth
+FROM c LEFT JOIN s ON s.k = replace(c.mac_address, ':', '')
+WHERE (c.update_time IS NULL OR c.update_time <= TIMESTAMPTZ '2026-11-24 00:00:00+00')
+  AND (s.last_auth IS NULL OR s.last_auth <= TIMESTAMP '2026-11-24 00:00:00')
+"""
+
+
+ENDPOINT_PURGE_CANDIDATES_SQL = _purge_sql()

@@ -663,3 +663,70 @@ def frequent_failures(df: DataFrame, share: float = 0.005) -> DataFrame:
 
 def frequent_failing_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return frequent_failures(authentications(spark, root))
+
+
+def auths_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly authentication summary fact (outcomes and latency per hour and attributes)."""
+    return hourly_summary(authentications(spark, root))
+
+
+AUTHS_HOURLY_SUMMARY_SQL = """
+SELECT date_trunc('hour', timestamp) AS hour, username, calling_station_id, identity_group, device_name,
+       nas_port_id, authorization_profiles, security_group,
+       count(*) FILTER (WHERE passed = 'Pass') AS passed_count, count(*) FILTER (WHERE passed = 'Fail') AS failed_count,
+       coalesce(sum(response_time), 0) AS total_response_time, max(response_time) AS max_response_time
+FROM radius_authentications GROUP BY ALL
+"""
+
+
+def misconfigured_supplicants(df: DataFrame, min_attempts: int = 20, min_fail_share: float = 0.9) -> DataFrame:
+    """Endpoints that keep failing: at least ``min_attempts`` attempts, almost all failed.
+
+    Per usable MAC: attempts, failures, failure percentage, devices seen, the
+    last failure time and the most frequent failure reason (ties: the
+    smallest reason text).  Attempts are reduced to (MAC, reason) counts
+    first, so a constantly failing MAC is pre-aggregated on every task.
+    """
+    rows = df.select(usable_mac("calling_station_id").alias("mac"), "passed", "failure_reason", "device_name",
+                     "timestamp").filter(F.col("mac").isNotNull())
+    fail = F.col("passed") == FAIL
+    per_reason = rows.groupBy("mac", "failure_reason").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(fail).alias("nf"),
+        F.max(F.when(fail, F.col("timestamp"))).alias("last_failure"))
+    per_mac = per_reason.groupBy("mac").agg(
+        F.sum("n").alias("attempts"), F.sum("nf").alias("failures"), F.max("last_failure").alias("last_failure"),
+        F.min_by("failure_reason", F.struct((-F.col("nf")).alias("neg"), F.col("failure_reason")))
+        .alias("top_reason"))
+    devices = rows.select("mac", "device_name").distinct().groupBy("mac").agg(F.count(F.lit(1)).alias("devices"))
+    hot = per_mac.filter((F.col("attempts") >= min_attempts)
+                         & (F.col("failures") >= F.col("attempts") * F.lit(min_fail_share)))
+    return (hot.join(devices, "mac", "left")
+            .select("mac", "attempts", "failures",
+                    ratio_half_up(F.col("failures") * 100, "attempts", 2, False).alias("fail_pct"),
+                    "devices", "last_failure", "top_reason")
+            .orderBy(F.col("failures").desc(), "mac"))
+
+
+def misconfigured_supplicant_report(spark: SparkSession, root: str) -> DataFrame:
+    return misconfigured_supplicants(authentications(spark, root))
+
+
+_USABLE_SQL = """CASE WHEN regexp_full_match(upper(regexp_replace(trim(calling_station_id, ' \t\n\r'),
+    '[!-/:-@\\[-`{-~]', '', 'g')), '[0-9A-F]{12}') THEN upper(regexp_replace(trim(calling_station_id, ' \t\n\r'),
+    '[!-/:-@\\[-`{-~]', '', 'g')) END"""
+
+MISCONFIGURED_SUPPLICANTS_SQL = f"""
+WITH r AS (SELECT {_USABLE_SQL} AS mac, passed, failure_reason, device_name, timestamp FROM radius_authentications),
+u AS (SELECT * FROM r WHERE mac IS NOT NULL),
+pr AS (SELECT mac, failure_reason, count(*) FILTER (WHERE passed = 'Fail') AS nf FROM u GROUP BY ALL),
+top AS (SELECT mac, arg_min(failure_reason, (-nf, failure_reason)) AS top_reason FROM pr GROUP BY mac),
+m AS (SELECT mac, count(*) AS attempts, count(*) FILTER (WHERE passed = 'Fail') AS failures,
+             max(CASE WHEN passed = 'Fail' THEN timestamp END) AS last_failure,
+             count(DISTINCT device_name) AS devices FROM u GROUP BY mac)
+SELECT m.mac, attempts, failures,
+       CAST(((20000 * failures + attempts) // (2 * attempts)) / 100.0 AS DECIMAL(10,2)) AS fail_pct,
+       devices, last_failure, top.top_reason
+FROM m JOIN top USING (mac)
+WHERE attempts >= 20 AND failures >= attempts * 0.9
+ORDER BY failures DESC, mac
+"""

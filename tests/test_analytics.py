@@ -91,3 +91,7 @@ def test_run_sql_file_binds_parameters(spark, root):
     out = run_sql(spark, "node_outcomes_since.sql", root, since=datetime(2026, 11, 30), min_attempts=1)
     assert out.columns == ["ise_node", "policy_set_name", "passed", "failed", "total", "max_resp_ms"]
     assert out.filter(F.col("passed") + F.col("failed") != F.col("total")).count() == 0
+
+
+def test_purge_candidates(spark, root, duck):
+    assert_same(analytics.endpoint_purge_candidates(spark, root), duck, analytics.ENDPOINT_PURGE_CANDIDATES_SQL)

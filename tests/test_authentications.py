@@ -117,3 +117,9 @@ def test_network_groups_match_any_suffix(spark):
     groups = spark.createDataFrame([("Paris",), ("Berlin",), ("",)], "network_group string")
     got = {r["network_group"]: (r["passed"], r["failed"]) for r in auth.outcomes_by_network(auths, groups).collect()}
     assert got == {"Paris": (1, 1), "Berlin": (1, 0), "": (2, 1)}
+
+
+@pytest.mark.parametrize("job,sql", [(auth.auths_hourly_summary, auth.AUTHS_HOURLY_SUMMARY_SQL),
+                                     (auth.misconfigured_supplicant_report, auth.MISCONFIGURED_SUPPLICANTS_SQL)])
+def test_summary_and_supplicants(spark, root, duck, job, sql):
+    assert_same(job(spark, root), duck, sql)
