@@ -139,18 +139,21 @@ def read_failure_windows(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- exactly-once landing
 
 
-def start_accounting_landing(stream: DataFrame, table: str, checkpoint: str, lateness: str = "48 hours",
+def start_accounting_landing(stream: DataFrame, table: str, checkpoint: str, retransmit_window: str = "48 hours",
                              available_now: bool = True, period: str = "60 seconds") -> StreamingQuery:
     """Land records once per id into a date-partitioned table.
 
-    Retransmits share id and timestamp, so de-duplication needs state only
-    for ids newer than the watermark (``lateness`` covers the promised 36 h
-    delay).  The file sink's commit log makes the output exactly-once across
-    restarts.
+    De-duplication keys on the id and keeps each id for ``retransmit_window``
+    of arrival time (the micro-batch time), which covers the promised 36 h
+    between a record and its retransmits.  Because arrival time only moves
+    forward, no record is ever behind the watermark: rows arriving late in
+    event time are landed, not dropped, and the state holds only the ids of
+    the last two days of arrivals.  The file sink's commit log makes the
+    output exactly-once across restarts.
     """
     use_rocksdb_state(stream.sparkSession)
-    rows = (stream.withColumn("event_time", event_time("timestamp")).withWatermark("event_time", lateness)
-            .dropDuplicatesWithinWatermark(["id"]).drop("event_time")
+    rows = (stream.withColumn("arrival", F.current_timestamp()).withWatermark("arrival", retransmit_window)
+            .dropDuplicatesWithinWatermark(["id"]).drop("arrival")
             .withColumn("event_date", day_of("timestamp")))
     writer = (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
               .partitionBy("event_date").option("path", table))
