@@ -15,7 +15,6 @@ from nacflow.functions.mac import (
 from nacflow.functions.numeric import ratio_half_up
 from nacflow.functions.timeutil import AS_OF, cut_seconds_tz, days_before_as_of, utc_ts
 from nacflow.operators.lookup import bounded_broadcast
-from nacflow.operators.relational import winner_per_key
 from nacflow.session import run_folder
 from nacflow.sources.registry import REGISTRY_SQL, parse_registry
 from nacflow.sources.tables import load_table
@@ -32,8 +31,16 @@ def registry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_endpoints(snapshots: DataFrame) -> DataFrame:
-    """One row per MAC: highest version, then latest update_time (NULL earliest), then highest id."""
-    return winner_per_key(snapshots, "mac_address", WINNER_ORDER)
+    """One row per MAC: highest version, then latest update_time (NULL earliest), then highest id.
+
+    The winner is chosen on the narrow ordering columns only (a hash
+    aggregate of (version, update_time, id) per MAC), then the winning ids
+    select the snapshot rows with a semi join.  Reports that need a few
+    columns therefore scan only those, never the free-text attributes.
+    """
+    order = F.struct(*WINNER_ORDER)
+    winners = snapshots.groupBy("mac_address").agg(F.max(order).alias("_w")).select(F.col("_w.id").alias("id"))
+    return snapshots.join(winners, "id", "left_semi")
 
 
 CURRENT_SQL = """

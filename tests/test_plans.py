@@ -46,3 +46,8 @@ def test_registry_lookup_is_broadcast(spark, root):
 def test_daily_outcomes_scan_once(spark, root):
     text = plan(resolve("auths_by_day")(spark, root))
     assert text.count("FileScan parquet") == 1 and "Join" not in text
+
+
+def test_current_endpoints_scan_only_needed_columns(spark, root):
+    text = plan(resolve("endpoints_unknown")(spark, root))
+    assert "custom_attributes" not in text and "hostname" not in text
