@@ -1,4 +1,4 @@
--- Activity per ISE node since a given time: authentication outcomes, accounting
+-- Activity per policy node since a given time: authentication outcomes, accounting
 -- session starts and stops, posture results, and distinct endpoints seen.
 -- Parameters: :since (timestamp)
 WITH auth AS (
