@@ -51,3 +51,11 @@ def test_daily_outcomes_scan_once(spark, root):
 def test_current_endpoints_scan_only_needed_columns(spark, root):
     text = plan(resolve("endpoints_unknown")(spark, root))
     assert "custom_attributes" not in text and "hostname" not in text
+
+
+def test_broadcast_only_below_bound(spark):
+    from nacflow.operators.lookup import bounded_broadcast
+    small = spark.createDataFrame([(1,), (2,), (3,)], "k int")
+    assert bounded_broadcast(small, max_rows=2) is small
+    hinted = bounded_broadcast(small, max_rows=3)
+    assert hinted is not small and "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString()
