@@ -151,3 +151,11 @@ def test_rank_within_hot_key_matches_row_number(spark):
     want = {(r["k"], r["v"]): r["r"] for r in
             df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("v"))).collect()}
     assert got == want
+
+
+def test_union_records_fills_missing_columns(spark):
+    from nacflow.operators.relational import union_records
+    a = spark.createDataFrame([(1, "x")], "id long, name string")
+    b = spark.createDataFrame([(2, "d")], "id long, description string")
+    rows = sorted(tuple(r) for r in union_records([a, b]).collect())
+    assert rows == [(1, "x", None), (2, None, "d")]
