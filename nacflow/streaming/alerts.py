@@ -84,3 +84,31 @@ UNION ALL
 SELECT period_start, 1, 'New Endpoints: ' || CAST(endpoint_count AS VARCHAR), endpoint_count, NULL FROM c
 WHERE endpoint_count > 3
 """
+
+
+def start_alert_feed(stream: DataFrame, ouis: DataFrame, feed_path: str, alerts_path: str, checkpoint: str,
+                     after: str = "2026-11-01 00:00:00", max_items: int = 3, available_now: bool = True,
+                     period: str = "60 seconds"):
+    """Streaming alerts: each micro-batch lands its new endpoints, then rebuilds
+    the messages of every period it touched from all endpoints landed so far.
+
+    A period that gains endpoints in a later batch therefore gets a complete
+    new message set under the later batch id, which replaces the earlier one
+    on read; a replayed batch overwrites its own folders.
+    """
+    from nacflow.operators.lookup import bounded_broadcast
+    from nacflow.streaming.feeds import _trigger, new_endpoint_rows, use_rocksdb_state
+
+    spark = stream.sparkSession
+    use_rocksdb_state(spark)
+    rows = new_endpoint_rows(stream, bounded_broadcast(ouis), after)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{feed_path.rstrip('/')}/batch_id={batch_id}")
+        touched = batch.select(hour_tz("created").alias("period_start")).distinct()
+        landed = spark.read.parquet(feed_path).withColumn("period_start", hour_tz("created"))
+        scope = landed.join(F.broadcast(touched), "period_start", "left_semi")
+        write_alerts(endpoint_alerts(scope, max_items), alerts_path, batch_id)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    return _trigger(writer, available_now, period).start()

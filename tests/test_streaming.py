@@ -112,3 +112,25 @@ def test_keyed_sink_compaction_keeps_results(spark, tmp_path):
     after = sorted(map(tuple, read_keyed(spark, path, ["k"], ["k", "v"]).collect()))
     assert before == [("a", 2), ("b", 1)]
     assert after == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_alert_feed_rebuilds_touched_periods(spark, tmp_path):
+    from datetime import timezone
+
+    from nacflow.schemas import ENDPOINTS_DATA
+    from nacflow.streaming import alerts
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+
+    def snap(i, mac, minute):
+        created = datetime(2026, 11, 6, 9, minute, tzinfo=timezone.utc)
+        return (i, mac, created, None, None, "Unknown", 0, "false", "false", None, None, None, 1)
+
+    ouis = spark.createDataFrame([("001122", "Example Networks")], "oui string, organization string")
+    arrivals = [[snap(1, "00:11:22:00:00:01", 1), snap(2, "00:11:22:00:00:02", 2)],
+                [snap(3, "00:11:22:00:00:03", 3), snap(4, "00:11:22:00:00:04", 4), snap(5, "00:11:22:00:00:01", 1)]]
+    for rows in arrivals:
+        _arrive(spark.createDataFrame(rows, ENDPOINTS_DATA), src)
+        alerts.start_alert_feed(table_stream(spark, src, "endpoints_data"), ouis, out + "/feed", out + "/alerts",
+                                out + "/ckpt").awaitTermination()
+    got = [(r["message_no"], r["title"], r["endpoint_count"]) for r in alerts.read_alerts(spark, out + "/alerts").collect()]
+    assert got == [(1, "New Endpoints: 4", 4)]
