@@ -20,8 +20,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII whitespace: space, tab, newline, vertical tab, form feed, carriage return
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_outer_whitespace(c) -> Column:
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Trim leading and trailing ASCII whitespace (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def normalize_mac(c) -> Column:

@@ -5,8 +5,9 @@ smallest label among itself and its neighbours, then repeatedly takes the
 smallest label of its neighbours and jumps to its label's label.  Labels
 only decrease and each step halves label chains, so the loop ends after a
 number of rounds close to the log of the component diameter.  Each round
-is a few joins and aggregates; the labels are checkpointed to the shared
-checkpoint folder to keep lineage short and to survive lost executors.
+is a few joins and aggregates; the labels of every round are written as a
+Parquet table in the shared checkpoint folder, which keeps lineage short and
+survives lost executors.
 """
 
 from __future__ import annotations
@@ -14,18 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nacflow.session import shared_dir
+from nacflow.session import materialize
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 64) -> DataFrame:
     """(node, component) where component is the smallest node of its component."""
-    shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = (both.groupBy("a").agg(F.min("b").alias("m"))
-              .select(F.col("a").alias("node"), F.least("m", "a").alias("comp")).checkpoint())
+    both = materialize(both, "components")
+    labels = materialize(both.groupBy("a").agg(F.min("b").alias("m"))
+                         .select(F.col("a").alias("node"), F.least("m", "a").alias("comp")), "components")
     for _ in range(max_rounds):
         nb = (both.join(labels.select(F.col("node").alias("b"), F.col("comp").alias("nc")), "b")
               .groupBy("a").agg(F.min("nc").alias("nc")))
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             "node", F.col("comp").alias("old"), F.least("comp", F.coalesce("nc", "comp")).alias("comp"))
         hop = step.alias("s").join(step.alias("t"), F.col("s.comp") == F.col("t.node"), "left").select(
             F.col("s.node").alias("node"), F.col("s.old").alias("old"),
-            F.least(F.col("s.comp"), F.coalesce(F.col("t.comp"), F.col("s.comp"))).alias("comp")).checkpoint()
+            F.least(F.col("s.comp"), F.coalesce(F.col("t.comp"), F.col("s.comp"))).alias("comp"))
+        hop = materialize(hop, "components")
         labels = hop.select("node", "comp")
         if hop.filter(F.col("comp") != F.col("old")).limit(1).count() == 0:
             break

@@ -14,7 +14,7 @@ from nacflow.functions.timeutil import AS_OF, day_of, hour_ntz, ntz, parse_ts
 from nacflow.operators.graph import connected_components, with_component_size
 from nacflow.operators.lookup import bounded_broadcast
 from nacflow.plans.endpoints import current_endpoints, enrich_vendor, registry
-from nacflow.session import shared_dir
+from nacflow.session import materialize
 from nacflow.sources.tables import load_table
 
 SPAN_START, SPAN_DAYS = "2026-11-01 00:00:00", 30
@@ -249,10 +249,10 @@ def classify_profiles(current: DataFrame, ouis: DataFrame, profiled: DataFrame,
     Endpoints without any evidence get the most common training label.
     """
     # The enriched endpoint list feeds the labels, the priors and the targets;
-    # it is checkpointed to the shared folder once instead of being rebuilt
+    # it is written once to the shared folder instead of being rebuilt
     # (current-state pick and registry lookup) by every branch.
-    shared_dir(current.sparkSession)
-    ep = enrich_vendor(current.select("mac_address", "endpoint_policy"), "mac_address", ouis).checkpoint()
+    ep = materialize(enrich_vendor(current.select("mac_address", "endpoint_policy"), "mac_address", ouis),
+                     "classifier_endpoints")
     labelled = ep.filter(F.col("endpoint_policy") != "Unknown")
     held = F.substring("mac_address", -1, 1).isin("0", "1", "2")
     train = labelled.filter(~held)

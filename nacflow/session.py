@@ -66,3 +66,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/nacflow/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str):
+    """Cut lineage by writing ``df`` as Parquet below the shared folder and reading it back.
+
+    One pass computes and writes the rows (a reliable RDD checkpoint computes
+    them twice and stores Java-serialized rows); the copy survives lost
+    executors because it lives on shared storage.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
