@@ -42,9 +42,9 @@ def resource_elements(bodies: DataFrame) -> DataFrame:
     wrapped = F.from_json("body", "struct<response: array<string>>")
     bare = F.when(F.ltrim("body").startswith("["), F.from_json("body", "array<string>"))
     top = F.when(F.ltrim("body").startswith("{"), F.from_json("body", "map<string,string>"))
-    single = F.when((F.size(top) == 1) & ~F.map_keys(top)[0].isin(*WRAPPERS)
-                    & (F.ltrim(F.map_values(top)[0]).startswith("{")),
-                    F.array(F.map_values(top)[0]))
+    only_key, only_value = F.get(F.map_keys(top), 0), F.get(F.map_values(top), 0)
+    single = F.when((F.size(top) == 1) & ~only_key.isin(*WRAPPERS) & F.ltrim(only_value).startswith("{"),
+                    F.array(only_value))
     elements = F.coalesce(page["SearchResult"]["resources"], wrapped["response"], bare, single)
     return bodies.select("host", "resource_type", "url", "fetched_at",
                          F.explode(elements).alias("element"))
@@ -200,7 +200,7 @@ def software_versions(df: DataFrame) -> DataFrame:
     version, patch = F.col("m")["version"], F.col("m")["patch information"]
     parts = F.split(version, r"\.")
     out = latest.select("host", version.alias("version"), patch.alias("patch"),
-                        *[parts[i].try_cast("int").alias(n)
+                        *[F.get(parts, i).try_cast("int").alias(n)
                           for i, n in enumerate(["major", "minor", "maintenance", "build"])])
     semver = F.concat_ws(".", F.col("major"), F.col("minor"), F.coalesce("patch", F.lit("0")))
     return out.withColumn("semver", F.when(F.col("major").isNotNull() & F.col("minor").isNotNull(), semver))

@@ -159,3 +159,16 @@ def test_union_records_fills_missing_columns(spark):
     b = spark.createDataFrame([(2, "d")], "id long, description string")
     rows = sorted(tuple(r) for r in union_records([a, b]).collect())
     assert rows == [(1, "x", None), (2, None, "d")]
+
+
+def test_degenerate_bodies_under_strict_sql(spark):
+    # made-up response bodies for the test: empty object and list, short version text
+    bodies = [("h", "a", "u1", 200, "{}"), ("h", "b", "u2", 200, "[]"), ("h", "c", "u3", 200, '{"x": 1}'),
+              ("h", "v", "u4", 200, '{"OperationResult": {"resultValue": [{"name": "version", "value": "3.3"}]}}')]
+    df = spark.createDataFrame(bodies, "host string, resource_type string, url string, status int, body string") \
+        .withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+    assert resources.flatten_resources(df).count() == 0
+    counts = {r["resource_type"]: r["total"] for r in resources.resource_counts(df).collect()}
+    assert counts == {"a": 1, "b": 0, "c": 1, "v": 1}
+    v = resources.software_versions(df).first()
+    assert (v["major"], v["minor"], v["maintenance"], v["build"], v["semver"]) == (3, 3, None, None, "3.3.0")
