@@ -473,7 +473,9 @@ def merge_state(state: DataFrame | None, snapshots: DataFrame) -> DataFrame:
     payload = [c for c in STATE_COLUMNS if c != "mac_address"]
     merged = both.groupBy("mac_address").agg(
         F.max_by(F.struct(*payload), F.struct(*WINNER_ORDER)).alias("w"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
+        # a set of version arrays: re-landed copies of a snapshot collapse map-side,
+        # so even a MAC landed very many times keeps only its distinct versions
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("versions")))).alias("versions"),
         F.min("first_created").alias("first_created"))
     return merged.select("mac_address", *[F.col(f"w.{c}").alias(c) for c in payload], "versions",
                          "first_created")
