@@ -93,6 +93,7 @@ CATALOG = {
     "inventory_search": "plans.inventory:inventory_search",
     "assign_usernames": "plans.provisioning:assign_usernames",
     "endpoint_create_payloads": "plans.provisioning:endpoint_create_payloads",
+    "internal_user_payloads": "plans.provisioning:internal_user_payloads",
     "page_links": "plans.links:page_links",
     "anchor_attributes": "plans.links:anchor_attributes",
     "accounting_ingest": "plans.landing:accounting_ingest",

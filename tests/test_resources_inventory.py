@@ -172,3 +172,11 @@ def test_degenerate_bodies_under_strict_sql(spark):
     assert counts == {"a": 1, "b": 0, "c": 1, "v": 1}
     v = resources.software_versions(df).first()
     assert (v["major"], v["minor"], v["maintenance"], v["build"], v["semver"]) == (3, 3, None, None, "3.3.0")
+
+
+def test_internal_user_payloads_round_trip(spark, root):
+    import json
+    rows = provisioning.internal_user_payloads(spark, root).collect()
+    assert rows and len({r["username"] for r in rows}) == len(rows)
+    doc = json.loads(rows[0]["payload"])["InternalUser"]
+    assert doc["name"] == rows[0]["username"] and doc["changePassword"] is True and "password" not in doc
