@@ -59,3 +59,13 @@ def test_broadcast_only_below_bound(spark):
     assert bounded_broadcast(small, max_rows=2) is small
     hinted = bounded_broadcast(small, max_rows=3)
     assert hinted is not small and "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString()
+
+
+def test_network_suffix_match_is_an_equi_join(spark, root):
+    text = plan(resolve("auths_by_network")(spark, root))
+    assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_no_cartesian_products_anywhere(spark, root):
+    for name in sorted(set(CATALOG) - WRITERS):
+        assert "CartesianProduct" not in plan(resolve(name)(spark, root)), name

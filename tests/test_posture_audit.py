@@ -80,3 +80,10 @@ def test_cli_runs_a_job(spark, root, capsys):
     from nacflow.__main__ import main
     assert main(["run", "acct_code_counts", "--root", root, "--show", "3"]) == 0
     assert "syslog_message_code" in capsys.readouterr().out
+
+
+def test_cli_runs_saved_sql_with_parameters(spark, root, capsys):
+    from nacflow.__main__ import main
+    assert main(["sql", "node_activity_since.sql", "--root", root, "--param", "since=2026-11-24T00:00:00",
+                 "--show", "2"]) == 0
+    assert "sessions_started" in capsys.readouterr().out
