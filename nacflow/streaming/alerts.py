@@ -97,7 +97,7 @@ def start_alert_feed(stream: DataFrame, ouis: DataFrame, feed_path: str, alerts_
     on read; a replayed batch overwrites its own folders.
     """
     from nacflow.operators.lookup import bounded_broadcast
-    from nacflow.streaming.feeds import _trigger, new_endpoint_rows, use_rocksdb_state
+    from nacflow.streaming.feeds import apply_trigger, new_endpoint_rows, use_rocksdb_state
 
     spark = stream.sparkSession
     use_rocksdb_state(spark)
@@ -111,4 +111,4 @@ def start_alert_feed(stream: DataFrame, ouis: DataFrame, feed_path: str, alerts_
         write_alerts(endpoint_alerts(scope, max_items), alerts_path, batch_id)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    return _trigger(writer, available_now, period).start()
+    return apply_trigger(writer, available_now, period).start()

@@ -32,7 +32,7 @@ def period_seconds(period: str) -> float:
     return float(amount) * scale
 
 
-def _trigger(writer, available_now: bool, period: str):
+def apply_trigger(writer, available_now: bool, period: str):
     """Drain what has arrived and stop, or poll every ``period`` (at least 5 seconds)."""
     if available_now:
         return writer.trigger(availableNow=True)
@@ -74,7 +74,7 @@ def start_daily_counts(stream: DataFrame, sink: str, checkpoint: str, available_
         F.count_if(F.col("syslog_message_code") > INTERIM).alias("others"), F.count(F.lit(1)).alias("total"))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(sink, _with_ratios)))
-    return _trigger(writer, available_now, period).start()
+    return apply_trigger(writer, available_now, period).start()
 
 
 def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -97,7 +97,7 @@ def start_session_summaries(stream: DataFrame, sink: str, checkpoint: str, avail
         F.bool_or(F.col("syslog_message_code") == STOP).alias("stopped"))
     writer = (summary.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(sink)))
-    return _trigger(writer, available_now, period).start()
+    return apply_trigger(writer, available_now, period).start()
 
 
 def read_session_summaries(spark: SparkSession, sink: str) -> DataFrame:
@@ -129,7 +129,7 @@ def start_failure_windows(stream: DataFrame, sink: str, checkpoint: str, latenes
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(sink, flatten)))
-    return _trigger(writer, available_now, period).start()
+    return apply_trigger(writer, available_now, period).start()
 
 
 def read_failure_windows(spark: SparkSession, sink: str) -> DataFrame:
@@ -157,7 +157,7 @@ def start_accounting_landing(stream: DataFrame, table: str, checkpoint: str, ret
             .withColumn("event_date", day_of("timestamp")))
     writer = (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
               .partitionBy("event_date").option("path", table))
-    return _trigger(writer, available_now, period).start()
+    return apply_trigger(writer, available_now, period).start()
 
 
 def read_landed_accounting(spark: SparkSession, table: str) -> DataFrame:
@@ -194,7 +194,7 @@ def start_new_endpoint_feed(stream: DataFrame, ouis: DataFrame, sink: str, check
     rows = new_endpoint_rows(stream, bounded_broadcast(ouis), after)
     writer = (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
               .option("path", sink))
-    return _trigger(writer, available_now, period).start()
+    return apply_trigger(writer, available_now, period).start()
 
 
 def read_new_endpoint_feed(spark: SparkSession, sink: str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_time_helpers(spark):
 def test_trigger_period_floor():
     import pytest
 
-    from nacflow.streaming.feeds import _trigger, period_seconds
+    from nacflow.streaming.feeds import apply_trigger, period_seconds
     assert period_seconds("2 minutes") == 120
     with pytest.raises(ValueError):
-        _trigger(None, False, "1 seconds")
+        apply_trigger(None, False, "1 seconds")
