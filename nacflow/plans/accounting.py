@@ -58,6 +58,7 @@ def counts_by_time(df: DataFrame, grain: str = "day") -> DataFrame:
 
 
 def acct_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Starts, stops, interims, other messages and their ratios per calendar day."""
     return counts_by_time(accounting(spark, root), "day")
 
 
@@ -88,6 +89,7 @@ def counts_by_device(df: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
 
 
 def acct_counts_by_device(spark: SparkSession, root: str) -> DataFrame:
+    """Message counts and ratios per network device over the last 30 days, busiest first."""
     return counts_by_device(accounting(spark, root))
 
 
@@ -119,6 +121,7 @@ def code_counts(df: DataFrame) -> DataFrame:
 
 
 def acct_code_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per accounting message code with its status name."""
     return code_counts(accounting(spark, root))
 
 
@@ -135,6 +138,7 @@ def starts_by_hour(df: DataFrame) -> DataFrame:
 
 
 def acct_starts_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Session starts per hour."""
     return starts_by_hour(accounting(spark, root))
 
 
@@ -163,6 +167,7 @@ def recent_events(df: DataFrame, as_of=AS_OF, hours: int = 1) -> DataFrame:
 
 
 def acct_recent(spark: SparkSession, root: str) -> DataFrame:
+    """Accounting events of the last hour with duration, traffic and termination cause, oldest first."""
     return recent_events(accounting(spark, root))
 
 
@@ -187,6 +192,7 @@ def latest_stops(df: DataFrame, day: str, n: int = 10) -> DataFrame:
 
 
 def acct_stops_today(spark: SparkSession, root: str) -> DataFrame:
+    """The ten latest session stops of the report's current day."""
     return latest_stops(accounting(spark, root), "2026-11-30")
 
 
@@ -206,6 +212,7 @@ def latest_records(df: DataFrame, as_of=AS_OF, days: int = 7, n: int = 10) -> Da
 
 
 def accounting_week_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most recent accounting records of the last week, all columns."""
     return latest_records(accounting(spark, root))
 
 
@@ -253,6 +260,7 @@ def session_summary(df: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def acct_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every session summarized with first/last time, event count, duration and max-code state."""
     return session_summary(accounting(spark, root))
 
 
@@ -285,6 +293,7 @@ def active_sessions(df: DataFrame, as_of=AS_OF, n: int = 50) -> DataFrame:
 
 
 def acct_sessions_active(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 most recently started sessions that have not stopped."""
     return active_sessions(accounting(spark, root))
 
 
@@ -325,6 +334,7 @@ def recent_session_states(df: DataFrame, as_of=AS_OF, span_days: int = 4, expire
 
 
 def acct_session_states(spark: SparkSession, root: str) -> DataFrame:
+    """Live sessions of the last four days (ghosted, interim, started), latest update first."""
     return recent_session_states(accounting(spark, root))
 
 
@@ -366,6 +376,7 @@ def documented_session_states(df: DataFrame, as_of=AS_OF, active_days: int = 5)
 
 
 def acct_sessions_documented(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions classified by the documented rule: stopped, active or stale."""
     return documented_session_states(accounting(spark, root))
 
 
@@ -407,6 +418,7 @@ def first_session_id(df: DataFrame) -> DataFrame:
 
 
 def acct_session_trace(spark: SparkSession, root: str) -> DataFrame:
+    """The first 50 events of the session named by the lowest-id record, with a state per event."""
     df = accounting(spark, root)
     return session_trace(df, first_session_id(df))
 

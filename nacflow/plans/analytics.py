@@ -50,6 +50,7 @@ def daily_overview(spark: SparkSession, acct: DataFrame, auths: DataFrame, postu
 
 
 def daily_nac_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One operations row per day across accounting, authentication, posture and nodes."""
     def t(name):
         return load_table(spark, root, name)
 
@@ -105,6 +106,7 @@ def endpoint_summary(current: DataFrame, ouis: DataFrame, auths: DataFrame, acct
 
 
 def endpoint_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row per current endpoint joining profile, vendor, auth history, sessions and posture."""
     return endpoint_summary(current_endpoints(load_table(spark, root, "endpoints_data")), registry(spark, root),
                             load_table(spark, root, "radius_authentications"),
                             load_table(spark, root, "radius_accounting"),
@@ -149,6 +151,7 @@ def silent_devices(devices: DataFrame, auths: DataFrame, acct: DataFrame, as_of=
 
 
 def silent_network_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Network devices without authentication or accounting traffic in the last seven days."""
     return silent_devices(load_table(spark, root, "network_devices"),
                           load_table(spark, root, "radius_authentications"),
                           load_table(spark, root, "radius_accounting"))
@@ -189,6 +192,7 @@ def failure_spikes(auths: DataFrame, start: str = SPAN_START, hours: int = SPAN_
 
 
 def device_failure_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Device-hours whose failures exceed the device's hourly mean by three deviations."""
     return failure_spikes(load_table(spark, root, "radius_authentications"))
 
 
@@ -222,6 +226,7 @@ def user_endpoint_components(auths: DataFrame) -> DataFrame:
 
 
 def endpoint_user_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of endpoints and users linked by successful logins."""
     return user_endpoint_components(load_table(spark, root, "radius_authentications"))
 
 
@@ -296,6 +301,7 @@ def classify_profiles(current: DataFrame, ouis: DataFrame, profiled: DataFrame,
 
 
 def endpoint_profile_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted profiles for unprofiled and held-out endpoints."""
     return classify_profiles(current_endpoints(load_table(spark, root, "endpoints_data")), registry(spark, root),
                              load_table(spark, root, "profiled_endpoints"),
                              load_table(spark, root, "radius_authentications"))
@@ -343,6 +349,7 @@ def purge_candidates(current: DataFrame, auths: DataFrame, as_of=AS_OF, idle_day
 
 
 def endpoint_purge_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Current endpoints idle for seven days (no update, no authentication)."""
     return purge_candidates(current_endpoints(load_table(spark, root, "endpoints_data")),
                             load_table(spark, root, "radius_authentications"))
 

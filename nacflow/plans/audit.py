@@ -23,6 +23,7 @@ def login_counts(logins: DataFrame) -> DataFrame:
 
 
 def admin_login_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per administrator: logins and the latest time, node, session and details."""
     return login_counts(load_table(spark, root, "admin_logins"))
 
 
@@ -41,6 +42,7 @@ def logins_of(logins: DataFrame, admin: str = "helpdesk01", n: int = 100, width:
 
 
 def admin_logins_for(spark: SparkSession, root: str) -> DataFrame:
+    """The first 100 login events of helpdesk01 with shortened details."""
     return logins_of(load_table(spark, root, "admin_logins"))
 
 
@@ -61,6 +63,7 @@ def recent_changes(audit: DataFrame, as_of=AS_OF, days: int = 1, admin: str | No
 
 
 def config_changes_recent(spark: SparkSession, root: str) -> DataFrame:
+    """Configuration changes of the last day."""
     return recent_changes(load_table(spark, root, "config_audit"))
 
 
@@ -76,6 +79,7 @@ def changed_object_types(audit: DataFrame) -> DataFrame:
 
 
 def config_object_types(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct types of changed configuration objects."""
     return changed_object_types(load_table(spark, root, "config_audit"))
 
 
@@ -112,6 +116,7 @@ def api_calls(audit: DataFrame, admin: str | None = None, as_of=AS_OF, days: int
 
 
 def api_operations(spark: SparkSession, root: str) -> DataFrame:
+    """Configuration changes made through the REST interfaces, as API calls."""
     return api_calls(load_table(spark, root, "config_audit"))
 
 
@@ -124,6 +129,7 @@ def daily_utilization(system: DataFrame) -> DataFrame:
 
 
 def system_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and node: average and peak CPU and memory, CPU count."""
     return daily_utilization(load_table(spark, root, "system_summary"))
 
 
@@ -152,6 +158,7 @@ def last_hour_utilization(system: DataFrame, as_of=AS_OF, hours: int = 1) -> Dat
 
 
 def system_last_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Node CPU, memory and disk utilizations of the last hour."""
     return last_hour_utilization(load_table(spark, root, "system_summary"))
 
 
@@ -187,6 +194,7 @@ def node_figures(system: DataFrame, auths: DataFrame, as_of=AS_OF, days: int = 1
 
 
 def node_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Per node and hour of the last day: request throughput, latency and load."""
     return node_figures(load_table(spark, root, "system_summary"),
                         load_table(spark, root, "radius_authentications"))
 
@@ -196,6 +204,7 @@ def devices_by_name(devices: DataFrame) -> DataFrame:
 
 
 def network_devices_listing(spark: SparkSession, root: str) -> DataFrame:
+    """All network devices ordered by name."""
     return devices_by_name(load_table(spark, root, "network_devices"))
 
 

@@ -49,6 +49,7 @@ def recent_attempts(df: DataFrame, as_of=AS_OF, hours: int = 1) -> DataFrame:
 
 
 def auths_recent(spark: SparkSession, root: str) -> DataFrame:
+    """Authentication attempts of the last hour with outcome, policy, method, rule and latency."""
     return recent_attempts(authentications(spark, root))
 
 
@@ -71,6 +72,7 @@ def at_locations(df: DataFrame, pattern: str = "%#DE#%", n: int = 10) -> DataFra
 
 
 def auths_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """The ten latest attempts at locations containing '#DE#'."""
     return at_locations(authentications(spark, root))
 
 
@@ -89,6 +91,7 @@ def attempts_by_user(df: DataFrame, username: str = "INVALID", n: int = 50) -> D
 
 
 def auths_invalid_user(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 latest attempts made with the username INVALID."""
     return attempts_by_user(authentications(spark, root))
 
 
@@ -101,6 +104,7 @@ ORDER BY timestamp DESC, id DESC LIMIT 50
 
 
 def auths_page(spark: SparkSession, root: str, offset: int = 100, size: int = 50) -> DataFrame:
+    """One page of attempts in time order: skip ``offset`` rows, take ``size``, with positions."""
     df = authentications(spark, root).select("id", "timestamp", "username", "passed")
     out = page(df, [F.col("timestamp"), F.col("id")], offset, size)
     return out.select("position", "id", "timestamp", "username", "passed")
@@ -122,6 +126,7 @@ def slowest_percent(df: DataFrame, percent: float = 1.0) -> DataFrame:
 
 
 def slowest_auths_top_percent(spark: SparkSession, root: str) -> DataFrame:
+    """The slowest one percent of attempts, every row tied at the cut included."""
     return slowest_percent(authentications(spark, root))
 
 
@@ -136,6 +141,7 @@ WHERE response_time >= (SELECT cut FROM t)
 
 
 def auth_column_widths(spark: SparkSession, root: str) -> DataFrame:
+    """Longest value of every text column of the authentication log."""
     return column_widths(authentications(spark, root))
 
 
@@ -184,6 +190,7 @@ def outcomes_by(df: DataFrame, keys: list[str], grain: str | None = "day") -> Da
 
 
 def auths_by_day_node(spark: SparkSession, root: str) -> DataFrame:
+    """Daily outcomes and latency per policy node."""
     return outcomes_by(authentications(spark, root), ["ise_node"], "day")
 
 
@@ -202,6 +209,7 @@ FROM radius_authentications GROUP BY 1, 2 ORDER BY 1, 2
 
 
 def auths_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily pass/fail counts, failure percentage, exact median and maximum latency."""
     return outcomes_by_day(authentications(spark, root))
 
 
@@ -243,6 +251,7 @@ def outcomes_by_policy(df: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
 
 
 def auths_by_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes and latency per policy path over the last 30 days."""
     return outcomes_by_policy(authentications(spark, root))
 
 
@@ -295,6 +304,7 @@ def outcomes_by_network(df: DataFrame, groups: DataFrame, as_of=AS_OF, days: int
 
 
 def auths_by_network(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes per network device group (site) and policy path over the last seven days."""
     groups = device_groups(load_table(spark, root, "network_devices"))
     return outcomes_by_network(authentications(spark, root), groups)
 
@@ -347,6 +357,7 @@ def outcomes_by_security_group(summary: DataFrame) -> DataFrame:
 
 
 def auths_by_security_group(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes and latency per security group, read from the hourly summary fact."""
     return outcomes_by_security_group(hourly_summary(authentications(spark, root)))
 
 
@@ -373,6 +384,7 @@ def passed_by_sgt(df: DataFrame, n: int = 10) -> DataFrame:
 
 
 def auths_by_sgt(spark: SparkSession, root: str) -> DataFrame:
+    """Passed endpoints per security group with their latest address, user and time; first ten."""
     return passed_by_sgt(authentications(spark, root))
 
 
@@ -392,6 +404,7 @@ def failure_reason_counts(df: DataFrame) -> DataFrame:
 
 
 def auth_failure_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Failures per reason, endpoint and user."""
     return failure_reason_counts(authentications(spark, root))
 
 
@@ -407,6 +420,7 @@ def last_auth_per_user(df: DataFrame, as_of=AS_OF, days: int = 1) -> DataFrame:
 
 
 def last_auth_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Latest authentication time per username over the last day."""
     return last_auth_per_user(authentications(spark, root))
 
 
@@ -422,6 +436,7 @@ def outcomes_per_user(df: DataFrame, as_of=AS_OF, days: int = 1) -> DataFrame:
 
 
 def pass_fail_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Passed, failed and total attempts per username over the last day."""
     return outcomes_per_user(authentications(spark, root))
 
 
@@ -441,6 +456,7 @@ def password_failure_counts(df: DataFrame) -> DataFrame:
 
 
 def password_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Password-related failures per user, port type and reason with the last occurrence."""
     return password_failure_counts(authentications(spark, root))
 
 
@@ -461,6 +477,7 @@ def subject_not_found_attempts(df: DataFrame, as_of=AS_OF, days: int = 30, width
 
 
 def subject_not_found(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts rejected because the subject was not found, over 30 days, reasons shortened."""
     return subject_not_found_attempts(authentications(spark, root))
 
 
@@ -489,6 +506,7 @@ def device_last_auth(df: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def devices_last_auth(spark: SparkSession, root: str) -> DataFrame:
+    """Per network device: last authentication, days inactive and sample attributes."""
     return device_last_auth(authentications(spark, root))
 
 
@@ -520,6 +538,7 @@ def endpoint_last_auth(df: DataFrame) -> DataFrame:
 
 
 def endpoints_last_auth(spark: SparkSession, root: str) -> DataFrame:
+    """Per endpoint MAC: last authentication, random flag and sample attributes."""
     return endpoint_last_auth(authentications(spark, root))
 
 
@@ -554,6 +573,7 @@ def recent_errors(errors: DataFrame, as_of=AS_OF, days: int = 1, width: int = 50
 
 
 def radius_errors_recent(spark: SparkSession, root: str) -> DataFrame:
+    """RADIUS errors of the last day with hierarchy roots stripped and reasons shortened."""
     return recent_errors(errors_view(authentications(spark, root)))
 
 
@@ -577,6 +597,7 @@ def errors_summary(errors: DataFrame) -> DataFrame:
 
 
 def radius_errors_summary(spark: SparkSession, root: str) -> DataFrame:
+    """RADIUS errors per message code with a sample message, most frequent first."""
     return errors_summary(errors_view(authentications(spark, root)))
 
 
@@ -607,6 +628,7 @@ def outcomes_by_location_level(df: DataFrame) -> DataFrame:
 
 
 def auths_by_location_level(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes rolled up every level of the location hierarchy."""
     return outcomes_by_location_level(authentications(spark, root))
 
 
@@ -631,6 +653,7 @@ def endpoints_per_day_estimate(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_endpoints_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct endpoints authenticating per day (HyperLogLog++)."""
     return endpoints_per_day_estimate(authentications(spark, root))
 
 
@@ -644,6 +667,7 @@ def latency_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50/p95/p99 latency per policy set."""
     return latency_quantiles(authentications(spark, root))
 
 
@@ -662,6 +686,7 @@ def frequent_failures(df: DataFrame, share: float = 0.005) -> DataFrame:
 
 
 def frequent_failing_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoints holding more than 0.5 % of all failures, with their failure counts."""
     return frequent_failures(authentications(spark, root))
 
 
@@ -708,6 +733,7 @@ def misconfigured_supplicants(df: DataFrame, min_attempts: int = 20, min_fail_sh
 
 
 def misconfigured_supplicant_report(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoints that keep failing: at least 20 attempts, at least 90 % failed."""
     return misconfigured_supplicants(authentications(spark, root))
 
 

@@ -70,6 +70,7 @@ def activity(current: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def endpoint_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Current endpoints with random-MAC digit, times, days inactive and age."""
     return activity(current_endpoints(endpoints(spark, root)))
 
 
@@ -95,6 +96,7 @@ def random_endpoints(current: DataFrame) -> DataFrame:
 
 
 def endpoints_random(spark: SparkSession, root: str) -> DataFrame:
+    """Current endpoints with randomized (locally administered) MACs."""
     return random_endpoints(current_endpoints(endpoints(spark, root)))
 
 
@@ -112,6 +114,7 @@ def unknown_endpoints(current: DataFrame) -> DataFrame:
 
 
 def endpoints_unknown(spark: SparkSession, root: str) -> DataFrame:
+    """Current endpoints still profiled Unknown, with random flag and certainty factor."""
     return unknown_endpoints(current_endpoints(endpoints(spark, root)))
 
 
@@ -128,6 +131,7 @@ def profile_event_counts(profiled: DataFrame) -> DataFrame:
 
 
 def profile_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Profiling events per endpoint profile."""
     return profile_event_counts(load_table(spark, root, "profiled_endpoints"))
 
 
@@ -160,6 +164,7 @@ def profiles_by_probe_source(profiled: DataFrame, profiles: list[str] = PROBE_RE
 
 
 def profiles_by_probe(spark: SparkSession, root: str) -> DataFrame:
+    """Per probe source, event counts of the profiling report's eight profiles."""
     return profiles_by_probe_source(load_table(spark, root, "profiled_endpoints"))
 
 
@@ -178,6 +183,7 @@ def logical_members(current: DataFrame, logical: DataFrame) -> DataFrame:
 
 
 def logical_profile_members(spark: SparkSession, root: str) -> DataFrame:
+    """Current endpoints belonging to each logical profile."""
     return logical_members(current_endpoints(endpoints(spark, root)),
                            load_table(spark, root, "logical_profiles"))
 
@@ -199,6 +205,7 @@ def oui_registry_table(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def oui_registry_load(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the vendor registry and land the OUI lookup table."""
     return oui_registry_table(spark, root)
 
 
@@ -213,6 +220,7 @@ def enrich_vendor(df: DataFrame, mac_col: str, ouis: DataFrame, unknown: str = "
 
 
 def vendor_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Each endpoint MAC with its OUI and registered vendor (Unknown when absent)."""
     macs = endpoints(spark, root).select("mac_address").distinct()
     return enrich_vendor(macs, "mac_address", registry(spark, root)).select("mac_address", "oui", "vendor")
 
@@ -233,6 +241,7 @@ def ouis_per_vendor(ouis: DataFrame) -> DataFrame:
 
 
 def vendor_ouis(spark: SparkSession, root: str) -> DataFrame:
+    """Each registered organization's OUIs and their number."""
     return ouis_per_vendor(registry(spark, root))
 
 
@@ -257,6 +266,7 @@ def unknown_registered(current: DataFrame, ouis: DataFrame) -> DataFrame:
 
 
 def unknown_with_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Non-random Unknown endpoints whose OUI is registered: candidates for profiling rules."""
     return unknown_registered(current_endpoints(endpoints(spark, root)), registry(spark, root))
 
 
@@ -287,6 +297,7 @@ def failures_by_vendor(auths: DataFrame, ouis: DataFrame) -> DataFrame:
 
 
 def vendor_auth_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, failures and failure percentage per endpoint vendor."""
     return failures_by_vendor(load_table(spark, root, "radius_authentications"), registry(spark, root))
 
 
@@ -326,6 +337,7 @@ def wire_macs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mac_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct wire MAC string normalized, formatted and classified."""
     return clean_macs(wire_macs(spark, root))
 
 
@@ -360,6 +372,7 @@ def split_valid_macs(spark: SparkSession, df: DataFrame, quarantine: str) -> Dat
 
 
 def mac_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Authentication rows flagged by MAC well-formedness; malformed ones land in a quarantine."""
     auths = load_table(spark, root, "radius_authentications").select("id", "calling_station_id")
     out = split_valid_macs(spark, auths, run_folder(spark, "mac_quarantine"))
     return out.select("id", "calling_station_id", "valid", "mac")
@@ -393,6 +406,7 @@ def to_create(auths: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def endpoints_to_create(spark: SparkSession, root: str) -> DataFrame:
+    """MACs seen authenticating but absent from the endpoint table, with their identity group."""
     return to_create(load_table(spark, root, "radius_authentications"), endpoints(spark, root))
 
 
@@ -431,6 +445,7 @@ def new_since(snapshots: DataFrame, ouis: DataFrame, after: str = "2026-11-25 00
 
 
 def new_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Non-random endpoints created since the cursor, with the vendor of their OUI."""
     return new_since(endpoints(spark, root), registry(spark, root))
 
 
@@ -540,6 +555,7 @@ class EndpointStateTable:
 
 
 def endpoint_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all snapshots into the current-state endpoint table and return it."""
     table = EndpointStateTable(spark, run_folder(spark, "endpoint_state"))
     table.merge(endpoints(spark, root))
     return table.table()

@@ -28,6 +28,7 @@ def match_names(df: DataFrame, col: str, patterns: Sequence[str]) -> DataFrame:
 
 
 def device_name_match(spark: SparkSession, root: str, patterns: Sequence[str] = DEFAULT_PATTERNS) -> DataFrame:
+    """Network devices matching the default search patterns."""
     return match_names(load_table(spark, root, "network_devices"), "name", patterns)
 
 
@@ -85,6 +86,7 @@ def search_inventory(inv: DataFrame, org: str | None = None, network: str | None
 
 
 def inventory_search(spark: SparkSession, root: str) -> DataFrame:
+    """EMEA switch-like devices of product type Access or Core."""
     inv = inventory(load_table(spark, root, "network_devices"))
     return search_inventory(inv, org="EMEA", name="sw", product_types=["Access", "Core"])
 

@@ -90,6 +90,7 @@ def ingest_accounting(spark: SparkSession, raw: DataFrame, table: str, quarantin
 
 
 def accounting_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land accounting records (validated, de-duplicated, by date) and return the table."""
     base = run_folder(spark, "accounting_ingest")
     return ingest_accounting(spark, load_table(spark, root, "radius_accounting"), f"{base}/table",
                              f"{base}/quarantine")
@@ -114,6 +115,7 @@ def ingest_authentications(spark: SparkSession, raw: DataFrame, table: str, quar
 
 
 def authentications_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land authentication records (validated, de-duplicated, by date) and return the table."""
     base = run_folder(spark, "authentications_ingest")
     return ingest_authentications(spark, load_table(spark, root, "radius_authentications"), f"{base}/table",
                                   f"{base}/quarantine")
@@ -135,6 +137,7 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
 
 
 def authentications_export_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export authentications to CSV and return the file contents as text."""
     return export_csv(load_table(spark, root, "radius_authentications"), run_folder(spark, "auth_csv"))
 
 
@@ -158,4 +161,5 @@ def export_json_lines(df: DataFrame, path: str, key: str = "id") -> DataFrame:
 
 
 def accounting_export_json(spark: SparkSession, root: str) -> DataFrame:
+    """Export accounting records as JSON lines and return (id, record) pairs."""
     return export_json_lines(load_table(spark, root, "radius_accounting"), run_folder(spark, "acct_json"))

@@ -41,6 +41,7 @@ def extract_links(pages: DataFrame, require_target: bool = True) -> DataFrame:
 
 
 def page_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links of every landed page, one row per page and resolved URL."""
     return extract_links(load_table(spark, root, "pages"), require_target=False)
 
 
@@ -59,6 +60,7 @@ def anchor_attribute_names(pages: DataFrame) -> DataFrame:
 
 
 def anchor_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct attribute names on anchors that carry an href."""
     return anchor_attribute_names(load_table(spark, root, "pages"))
 
 

@@ -34,6 +34,7 @@ def preset_listing(spark: SparkSession, root: str, view: str) -> DataFrame:
 
 
 def profiled_endpoints_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most recent profiling events."""
     return preset_listing(spark, root, "profiled_endpoints")
 
 
@@ -41,6 +42,7 @@ PROFILED_ENDPOINTS_LATEST_SQL = "SELECT * FROM profiled_endpoints ORDER BY times
 
 
 def system_summary_first(spark: SparkSession, root: str) -> DataFrame:
+    """The first fifty node-health samples in time order."""
     return preset_listing(spark, root, "system_summary")
 
 
@@ -48,6 +50,7 @@ SYSTEM_SUMMARY_FIRST_SQL = "SELECT * FROM system_summary ORDER BY timestamp, id
 
 
 def logical_profiles_listing(spark: SparkSession, root: str) -> DataFrame:
+    """All logical profiles ordered by name and assigned policies."""
     return preset_listing(spark, root, "logical_profiles")
 
 

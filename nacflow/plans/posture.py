@@ -23,6 +23,7 @@ def compliance_per_user(df: DataFrame) -> DataFrame:
 
 
 def compliance_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Compliant and non-compliant posture results per user."""
     return compliance_per_user(posture(spark, root))
 
 
@@ -43,6 +44,7 @@ def users_per_day(df: DataFrame) -> DataFrame:
 
 
 def posture_users_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users assessed per day: overall, compliant and non-compliant."""
     return users_per_day(posture(spark, root))
 
 
@@ -61,6 +63,7 @@ def latest_status(df: DataFrame) -> DataFrame:
 
 
 def posture_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Each endpoint's newest posture assessment(s), ties kept."""
     return latest_status(posture(spark, root))
 
 
@@ -79,6 +82,7 @@ def agent_versions(df: DataFrame) -> DataFrame:
 
 
 def posture_agent_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posture agent versions per endpoint."""
     return agent_versions(posture(spark, root))
 
 
@@ -93,6 +97,7 @@ def assessments_per_user(df: DataFrame) -> DataFrame:
 
 
 def posture_counts_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Posture assessments per user."""
     return assessments_per_user(posture(spark, root))
 
 
@@ -106,6 +111,7 @@ def noncompliant_users(df: DataFrame) -> DataFrame:
 
 
 def posture_noncompliant_users(spark: SparkSession, root: str) -> DataFrame:
+    """Day and user of every non-compliant result, duplicates kept."""
     return noncompliant_users(posture(spark, root))
 
 
@@ -129,4 +135,5 @@ def failed_conditions(df: DataFrame) -> DataFrame:
 
 
 def posture_noncompliant_details(spark: SparkSession, root: str) -> DataFrame:
+    """One row per failed condition of each non-compliant assessment."""
     return failed_conditions(posture(spark, root))

@@ -66,6 +66,7 @@ def flatten_resources(df: DataFrame) -> DataFrame:
 
 
 def ers_flatten_resources(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed REST body flattened into resource rows."""
     return flatten_resources(responses(spark, root))
 
 
@@ -124,6 +125,7 @@ def network_device_details(df: DataFrame, drop_id: bool = False) -> DataFrame:
 
 
 def ers_resource_details(spark: SparkSession, root: str) -> DataFrame:
+    """Listed network devices replaced by their detail documents, as typed columns."""
     return network_device_details(responses(spark, root))
 
 
@@ -169,6 +171,7 @@ def resource_counts(df: DataFrame) -> DataFrame:
 
 
 def ers_resource_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Declared object count per resource type and host, with failure notes."""
     return resource_counts(responses(spark, root))
 
 
@@ -207,6 +210,7 @@ def software_versions(df: DataFrame) -> DataFrame:
 
 
 def node_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Software version, patch and semantic version per appliance."""
     return software_versions(responses(spark, root))
 
 
@@ -245,6 +249,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ers_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot the flattened resources as one folder per resource type and read it back."""
     path = run_folder(spark, "ers_snapshot")
     snapshot_export(flatten_resources(responses(spark, root)), path)
     return read_snapshot(spark, path)
@@ -274,6 +279,7 @@ def export_resources_csv(df: DataFrame, resource_type: str, path: str) -> list[s
 
 
 def ers_resources_csv(spark: SparkSession, root: str, resource_type: str = "networkdevice") -> DataFrame:
+    """Export one resource type to CSV with the union of keys as header and read it back."""
     path = run_folder(spark, "ers_csv")
     keys = export_resources_csv(responses(spark, root), resource_type, path)
     return read_csv_text(spark, path, keys)

@@ -63,6 +63,7 @@ def alerts_from_snapshots(spark: SparkSession, snapshots: DataFrame, ouis: DataF
 
 
 def new_endpoint_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert messages per hour for new endpoints, written by period and read back."""
     from nacflow.plans.endpoints import registry
     from nacflow.session import run_folder
     from nacflow.sources.tables import load_table
