@@ -132,6 +132,16 @@ def start_failure_windows(stream: DataFrame, sink: str, checkpoint: str, latenes
     return apply_trigger(writer, available_now, period).start()
 
 
+def failure_windows_batch(auths: DataFrame, width: str = "5 minutes") -> DataFrame:
+    """Batch form of the windowed failure counts, e.g. to backfill windows whose
+    rows arrived after the stream's lateness allowance."""
+    counts = auths.groupBy(F.window("timestamp", width).alias("w"), "device_name").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("passed") == "Fail").alias("failures"))
+    return counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                         F.col("w.end").cast("timestamp_ntz").alias("window_end"), "device_name", "attempts",
+                         "failures")
+
+
 def read_failure_windows(spark: SparkSession, sink: str) -> DataFrame:
     return read_keyed(spark, sink, ["window_start", "device_name"], WINDOW_COLUMNS)
 

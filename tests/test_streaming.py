@@ -134,3 +134,13 @@ def test_alert_feed_rebuilds_touched_periods(spark, tmp_path):
                                 out + "/ckpt").awaitTermination()
     got = [(r["message_no"], r["title"], r["endpoint_count"]) for r in alerts.read_alerts(spark, out + "/alerts").collect()]
     assert got == [(1, "New Endpoints: 4", 4)]
+
+
+def test_failure_windows_batch_matches_sql(spark, root, duck):
+    from tests.conftest import assert_same
+    auths = spark.read.parquet(f"{root}/radius_authentications.parquet")
+    assert_same(feeds.failure_windows_batch(auths), duck, """
+        SELECT time_bucket(INTERVAL 5 MINUTE, timestamp) AS window_start,
+               time_bucket(INTERVAL 5 MINUTE, timestamp) + INTERVAL 5 MINUTE AS window_end,
+               device_name, count(*) AS attempts, count(*) FILTER (WHERE passed = 'Fail') AS failures
+        FROM radius_authentications GROUP BY 1, 2, 3""")
