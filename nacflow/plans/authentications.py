@@ -12,6 +12,7 @@ from nacflow.functions.mac import is_random_mac, usable_mac
 from nacflow.functions.numeric import mean_half_up_whole, percent_half_up, ratio_half_up
 from nacflow.functions.text import drop_chars, ellipsize
 from nacflow.functions.timeutil import AS_OF, cut_seconds, day_of, days_before_as_of, hour_ntz, recent_rows
+from nacflow.operators.lookup import bounded_broadcast
 from nacflow.operators.relational import (
     column_widths, histogram_medians, median_half_up, page, top_k, top_percent_with_ties,
 )
@@ -295,7 +296,8 @@ def outcomes_by_network(df: DataFrame, groups: DataFrame, as_of=AS_OF, days: int
     # every suffix, down to the empty one (position length + 1)
     suffixes = locs.select("location", F.explode(F.sequence(F.lit(1), F.length("location") + 1)).alias("i")) \
         .select("location", F.expr("substring(location, i)").alias("network_group"))
-    loc_groups = suffixes.join(groups, "network_group", "inner").select("location", "network_group").distinct()
+    loc_groups = (suffixes.join(bounded_broadcast(groups), "network_group", "inner")
+                  .select("location", "network_group").distinct())
     agg = by_loc.join(loc_groups, "location", "inner").groupBy("network_group", *POLICY_KEYS).agg(
         F.max("security_group").alias("security_group"),
         F.sum("passed").alias("passed"), F.sum("failed").alias("failed"), F.sum("total").alias("total"))
