@@ -78,7 +78,7 @@ def _cut(written: DataFrame, shards: int) -> DataFrame:
                           F.sum("n").over(everything).alias("total"))
     place = F.col("start") + F.col("position")
     shard = F.expr(f"(start + position) * {shards} div total")
-    return (written.join(starts, "bucket")
+    return (written.join(F.broadcast(starts), "bucket")  # a row per bucket, which bucket_bytes keeps few
             .select("row", place.alias("place"), "total", shard.alias("shard"))
             .select("row.*", F.col("shard").cast("int").alias("shard"),
                     (F.col("place") - F.expr(f"(shard * total + {shards - 1}) div {shards}")).alias("slot")))
