@@ -125,14 +125,19 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     linked = groups.join(named, "comp").select(F.col("node").alias("fingerprint"), "component_id")
     labels = (classes.join(linked, "fingerprint", "left")
               .select("fingerprint", F.coalesce("component_id", "least").alias("component_id")))
+    labels = materialize(labels, "fingerprints")  # so that the join below can split a common fingerprint
     return marked.join(labels, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def keep_one_per_group(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``df`` without the near copies: of each group only the row that gives it its id stays."""
+    """``df`` without near copies: of each group only the document that gives it its id stays.
+
+    Rows with equal ids stay or go together; rows with a null id stay.
+    """
     groups = near_duplicate_groups(df, id_col, text_col)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return df.join(copies, id_col, "left_anti").dropDuplicates([id_col])
+    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).join(kept, id_col, "left_anti")
+    return df.join(copies, id_col, "left_anti").select(df.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
