@@ -4,9 +4,9 @@ Lines of one edit distance ``edits`` or less are linked: a line is cut into
 ``edits + 1`` segments, at least one of which a partner must hold unchanged.
 Each line puts its segments in an index by line length and looks up those of
 its own substrings that can be such a segment of a line as long or a little
-shorter.  A 64-bit parity of letter pairs, which one edit changes in at most
-four places, drops most chance partners inside the join; the rest are verified
-with banded bit-parallel edit distance.
+shorter.  Letter counts, which one edit changes by two at most, drop most
+chance partners inside the join; the rest are verified with banded
+bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from nacflow.sources.tables import load_table
 EDITS = 2
 #: Shorter lines are duplicates only when equal: two edits make another word of them.
 NEAR_CHARS = 20
+#: Partners that differ in none of them are all verified.
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 def lines_of(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,13 +60,18 @@ def _keys(line: Column, length: Column, shorter: range, edits: int, shifted: boo
                 yield F.xxhash64(F.lit(i), n.cast("int"), part)
 
 
-def pair_parity(line: Column) -> Column:
-    """64 bits, each the parity of the number of adjacent letter pairs hashed to it."""
-    letters = F.split(line, "")
-    pairs = F.zip_with(letters, F.slice(letters, F.lit(2), F.length(line)), lambda a, b: F.pmod(F.hash(a, b), F.lit(64)))
-    return F.aggregate(pairs, F.lit(0).cast("long"),
-                       lambda bits, at: F.when(at.isNull(), bits).otherwise(
-                           bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), at))))
+def letter_counts(line: Column) -> list[Column]:
+    """How often each of LETTERS occurs, four bits each (modulo 16), sixteen to a number."""
+    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).bitwiseAND(F.lit(15)) for c in LETTERS]
+    pack = lambda some: reduce(lambda packed, n: F.shiftleft(packed, 4).bitwiseOR(n), some, F.lit(0).cast("long"))
+    return [pack(counts[:16]), pack(counts[16:])]
+
+
+def letters_apart(a: Column, b: Column) -> Column:
+    """Sum of the differences of two packed counts, each the shorter way round."""
+    count = lambda packed, i: F.shiftright(packed, 4 * i).bitwiseAND(F.lit(15))
+    gaps = [(count(a, i) - count(b, i)).bitwiseAND(F.lit(15)) for i in range(16)]
+    return reduce(lambda x, y: x + y, [F.least(g, 16 - g) for g in gaps])
 
 
 def _let(value: Column, use) -> Column:
@@ -80,9 +87,9 @@ def banded_distance(a: Column, b: Column, edits: int = EDITS) -> Column:
     down.  Lengths may differ by at most ``edits`` and must exceed it.
     """
     width, full = 2 * edits + 1, 2 ** (2 * edits + 1) - 1
-    rows, cols, m = F.split(a, ""), F.split(b, ""), F.length(a)
+    m = F.length(a)
 
-    def matches(letter: Column, j: Column) -> Column:  # j from 0: rows j - edits to j + edits
+    def matches(rows: Column, letter: Column, j: Column) -> Column:  # j from 0: rows j - edits to j + edits
         bits = [F.when((j + at >= edits) & (F.get(rows, F.greatest(j + (at - edits), F.lit(0))) == letter), 1 << at).otherwise(0)
                 for at in range(width)]
         return reduce(lambda x, y: x.bitwiseOR(y), bits)
@@ -108,7 +115,8 @@ def banded_distance(a: Column, b: Column, edits: int = EDITS) -> Column:
 
     start = F.struct(F.lit(full - (2 ** edits - 1)).alias("up"), F.lit(0).alias("down"), F.lit(edits).alias("cost"),
                      F.lit(0).alias("j"))
-    return F.aggregate(F.transform(cols, matches), start, step, lambda s: s["cost"])
+    band = _let(F.split(a, ""), lambda rows: F.transform(F.split(b, ""), lambda letter, j: matches(rows, letter, j)))
+    return F.aggregate(band, start, step, lambda s: s["cost"])
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS, near_chars: int = NEAR_CHARS) -> DataFrame:
@@ -118,23 +126,27 @@ def similar_lines(lines: DataFrame, edits: int = EDITS, near_chars: int = NEAR_C
     """
     long = lines.where(F.length("line") >= near_chars)
     index, probes = segment_keys(F.col("line"), edits), probe_keys(F.col("line"), edits)
-    keyed = long.select("line_id", pair_parity(F.col("line")).alias("parity"),
+    keyed = long.select("line_id", *[c.alias(f"letters{i}") for i, c in enumerate(letter_counts(F.col("line")))],
                         *[k.alias(f"k{i}") for i, k in enumerate(index + probes)])
-    names = keyed.columns[2:]
+    names = keyed.columns[3:]
     once = keyed.groupBy("line_id").agg(*[F.min(c).alias(c) for c in keyed.columns[1:]])
-    rows = once.select("line_id", "parity", F.explode(F.array(*[
+    rows = once.select("line_id", "letters0", "letters1", F.explode(F.array(*[
         F.struct(F.lit(i >= len(index)).alias("probe"), F.col(c).alias("key")) for i, c in enumerate(names)])).alias("k"))
-    rows = rows.select("line_id", "parity", "k.probe", "k.key")
+    rows = rows.select("line_id", "letters0", "letters1", "k.probe", "k.key")
     a, b = rows.where("probe").alias("a"), rows.where("not probe").alias("b")
-    alike = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= 4 * edits
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id")) & alike)
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id"))
+                   & (letters_apart(F.col("a.letters0"), F.col("b.letters0")) <= 2 * edits)
+                   & (letters_apart(F.col("a.letters0"), F.col("b.letters0"))
+                      + letters_apart(F.col("a.letters1"), F.col("b.letters1")) <= 2 * edits))
     pairs = materialize(pairs.select(F.least("a.line_id", "b.line_id").alias("src"),
                                      F.greatest("a.line_id", "b.line_id").alias("dst")).distinct(), "lines")
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("line_id")).distinct()
     texts = materialize(long.select("line_id", "line").join(bounded_broadcast(materialize(wanted, "lines")), "line_id",
                                                             "left_semi").dropDuplicates(["line_id"]), "lines")
     checked = (pairs.join(texts.select(F.col("line_id").alias("src"), F.col("line").alias("a")), "src")
-               .join(texts.select(F.col("line_id").alias("dst"), F.col("line").alias("b")), "dst"))
+               .join(texts.select(F.col("line_id").alias("dst"), F.col("line").alias("b")), "dst")
+               # Few bytes but much work: by its size alone this would be planned as one task.
+               .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "dst"))
     return checked.where((F.abs(F.length("a") - F.length("b")) <= edits)
                          & (banded_distance(F.col("a"), F.col("b"), edits) <= edits)).select("src", "dst")
 
