@@ -21,6 +21,10 @@ class _AnchorParser(HTMLParser):
             self.anchors.append(self._open)
             self._open = None
 
+    def parse_marked_section(self, i, report=1):
+        """``<![...`` outside CDATA is no HTML: skip it like a comment instead of failing on it."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         if tag == "a":
             self._close()
@@ -49,20 +53,18 @@ def anchors_with_href(html: str | None) -> list[tuple[dict, str]]:
     if not html:
         return []
     parser = _AnchorParser()
-    try:
-        parser.feed(html)
-        parser.close()
-    except Exception:
-        parser._close()
+    parser.feed(html)
+    parser.close()
     return [(attrs, "".join(text).strip()) for attrs, text in parser.anchors if "href" in attrs]
 
 
 def resolve(page_url: str | None, href: str) -> str:
-    """Resolve an href lacking scheme or host against the page URL."""
-    parts = urlsplit(href)
-    if parts.scheme and parts.netloc:
+    """Resolve an href lacking scheme or host against the page URL; a malformed one stays as it is."""
+    try:
+        parts = urlsplit(href)
+        return href if parts.scheme and parts.netloc else urljoin(page_url or "", href)
+    except ValueError:
         return href
-    return urljoin(page_url or "", href)
 
 
 def page_links(page_url: str | None, html: str | None, require_target: bool) -> list[tuple[str, str, str]]:

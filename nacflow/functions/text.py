@@ -23,19 +23,11 @@ def drop_chars(c, count: int) -> Column:
     return F.nullif(F.substring(_col(c), count + 1, 1 << 30), F.lit(""))
 
 
-def last_segment(c, sep: str = "#") -> Column:
-    return F.element_at(F.split(_col(c), sep, -1), -1)
-
-
 def dhms(seconds) -> Column:
-    """Duration as ``1d 2h 3m 4s``; zero parts are left out, zero is ``0s``."""
+    """Duration as ``1d 2h 3m 4s``, always with all four parts; fractions of a second are cut off."""
     s = _col(seconds).cast("bigint")
-    parts = [F.when(F.floor(s / 86400) > 0, F.concat(F.floor(s / 86400).cast("string"), F.lit("d"))),
-             F.when(F.floor(s % 86400 / 3600) > 0, F.concat(F.floor(s % 86400 / 3600).cast("string"), F.lit("h"))),
-             F.when(F.floor(s % 3600 / 60) > 0, F.concat(F.floor(s % 3600 / 60).cast("string"), F.lit("m"))),
-             F.when(s % 60 > 0, F.concat((s % 60).cast("string"), F.lit("s")))]
-    text = F.concat_ws(" ", *parts)
-    return F.when(s.isNull(), F.lit(None).cast("string")).when(text == "", F.lit("0s")).otherwise(text)
+    return F.when(s.isNotNull(), F.format_string("%dd %dh %dm %ds", F.floor(s / 86400), F.floor(s % 86400 / 3600),
+                                              F.floor(s % 3600 / 60), s % 60))
 
 
 def percent_text(c) -> Column:

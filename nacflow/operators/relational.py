@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from nacflow.session import materialize
+
 
 def _cols(cols) -> list:
     if isinstance(cols, (str, Column)):
@@ -32,24 +34,6 @@ def latest_with_ties(df: DataFrame, key: str, ts: str) -> DataFrame:
     return keyed.join(latest, [key, ts], "left_semi")
 
 
-def winner_per_key(df: DataFrame, keys, order: Sequence[Column | str],
-                   extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` tuple.
-
-    ``max_by`` over a struct is a partial aggregate, so each task keeps one
-    candidate per key before the shuffle; NULL fields of the ordering sort
-    first (count as earliest).
-    """
-    keys = _cols(keys)
-    key_names = [k if isinstance(k, str) else None for k in keys]
-    payload_cols = [c for c in df.columns if c not in key_names]
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    agg = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*payload_cols), ordering).alias("_w"), *extra_aggs)
-    extra_names = [c for c in agg.columns if c not in key_names and c != "_w"]
-    return agg.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload_cols], *extra_names)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """First ``n`` rows by ``order``; planned as TakeOrderedAndProject (per-task top-n)."""
     return df.orderBy(*order).limit(n)
@@ -109,19 +93,6 @@ def column_widths(df: DataFrame, columns: Sequence[str] | None = None,
     return widths.unpivot([], list(columns), name_col, value_col)
 
 
-def median_inputs(df: DataFrame, keys, value: str) -> DataFrame:
-    """Per key: the two middle values of ``value`` (equal for odd counts) and the count.
-
-    Exact and bounded in memory: a map-side pre-aggregated histogram of
-    (key, value) feeds a running count per key; each key's window holds its
-    distinct values only, not its rows.
-    """
-    keys = _cols(keys)
-    hist = (df.filter(F.col(value).isNotNull())
-            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
-    return histogram_medians(hist, keys, value, "_n")
-
-
 def histogram_medians(hist: DataFrame, keys, value: str, count: str, extra: Sequence[Column] = ()) -> DataFrame:
     """Middle values per key from (key, value, count) rows in one pipeline.
 
@@ -189,14 +160,15 @@ def rank_within(df: DataFrame, key: str, order: Sequence[str], name: str = "rank
     """Dense 1-based position of each row within its ``key`` group by ``order``.
 
     Safe for hot keys: rows are range-partitioned on (key, order), so one
-    large group spreads over several tasks.  Each task numbers its own rows
-    per key, and a small table of per-(key, task) counts gives every task
-    the number of rows of that key in earlier tasks.  ``order`` must be
+    large group spreads over several tasks.  The partitioned rows are written
+    once, because a second range shuffle may sample other bounds.  Each part
+    numbers its own rows per key, and a small table of per-(key, part) counts
+    gives it the number of rows of that key in earlier parts.  ``order`` must be
     unique within a key.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id()), "ranks")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*order)))
     counts = ranged.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))

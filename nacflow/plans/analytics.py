@@ -232,26 +232,31 @@ def endpoint_user_components(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profile classifier
 
-# Evidence weights: the profile the policy engine reported on the endpoint's
-# own authentications, then profiling-probe observations, then priors learnt
-# from labelled endpoints of the same OUI and the same vendor.
-EVIDENCE_WEIGHTS = {"auth": 4.0, "probe": 2.0, "oui": 1.0, "vendor": 0.5}
-
-
 def _shares(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Per key: each label's share of the rows, and its share when one such row is left out."""
     counts = df.groupBy(key, label).agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy(key).agg(F.sum("n").alias("t"))
-    return counts.join(totals, key).select(key, F.col(label).alias("label"), (F.col("n") / F.col("t")).alias("share"))
+    return counts.join(totals, key).select(
+        key, F.col(label).alias("label"), "n", (F.col("n") / F.col("t")).alias("share"),
+        F.when(F.col("t") > 1, (F.col("n") - 1) / (F.col("t") - 1)).alias("share_of_others"))
+
+
+def _odds(reliability: float | None) -> float:
+    """Weight of a source that gives the right label this share of its votes."""
+    r = min(reliability or 0.0, 0.99)
+    return r / (1 - r)
 
 
-def classify_profiles(current: DataFrame, ouis: DataFrame, profiled: DataFrame, auths: DataFrame) -> DataFrame:
+def classify_profiles(current: DataFrame, ouis: DataFrame, profiled: DataFrame) -> DataFrame:
     """Predict a policy for unprofiled and held-out endpoints from weighted evidence.
 
     Held-out endpoints are labelled ones whose MAC ends in 0, 1 or 2; the
-    rest train the OUI and vendor priors.  Each source contributes its label
-    shares times its weight; the best-scoring training label wins (ties: the
-    smallest label) and the confidence is its share of the total score.
-    Endpoints without any evidence get the most common training label.
+    rest train.  Profiles seen by probes, and training labels of the same OUI
+    and of the same vendor, each vote with their label shares.  A source's
+    weight is learned on the training endpoints: the odds that its vote goes
+    to the right label, an endpoint's own label left out.  The best training
+    label wins (ties: the smallest) and the confidence is its share of the
+    total score.  Endpoints without evidence get the most common label.
     """
     # The enriched endpoint list feeds the labels, the priors and the targets;
     # it is written once to the shared folder instead of being rebuilt
@@ -265,25 +270,22 @@ def classify_profiles(current: DataFrame, ouis: DataFrame, profiled: DataFrame,
         "mac_address", "oui", "vendor", (F.col("endpoint_policy") != "Unknown").alias("held_out"))
     known = train.select(F.col("endpoint_policy").alias("label")).distinct()
 
-    auth_ev = _shares(auths.filter(F.col("endpoint_profile").isNotNull()).select(
-        colon_mac(usable_mac("calling_station_id")).alias("mac_address"), "endpoint_profile")
-        .filter(F.col("mac_address").isNotNull()), "mac_address", "endpoint_profile")
-    probe_ev = _shares(profiled.filter(F.col("endpoint_profile").isNotNull()
-                                       & (F.col("endpoint_profile") != "Unknown"))
-                       .select(F.col("endpoint_id").alias("mac_address"), "endpoint_profile"),
-                       "mac_address", "endpoint_profile")
-    oui_prior = _shares(train, "oui", "endpoint_policy")
-    # Vendor priors are bounded by registered vendors times labels; broadcasting
-    # them keeps the frequent 'Unknown' vendor from skewing a shuffle join.
-    vendor_prior = _shares(train, "vendor", "endpoint_policy")
-    w = EVIDENCE_WEIGHTS
-    evidence = (
-        targets.join(auth_ev, "mac_address").select("mac_address", "label", (F.col("share") * w["auth"]).alias("s"))
-        .union(targets.join(probe_ev, "mac_address").select("mac_address", "label",
-                                                             (F.col("share") * w["probe"]).alias("s")))
-        .union(targets.join(oui_prior, "oui").select("mac_address", "label", (F.col("share") * w["oui"]).alias("s")))
-        .union(targets.join(bounded_broadcast(vendor_prior), "vendor").select("mac_address", "label",
-                                                           (F.col("share") * w["vendor"]).alias("s"))))
+    seen = materialize(_shares(profiled.filter(F.col("endpoint_profile").isNotNull()
+                                               & (F.col("endpoint_profile") != "Unknown"))
+                               .select(F.col("endpoint_id").alias("mac_address"), "endpoint_profile"),
+                               "mac_address", "endpoint_profile"), "classifier_probes")
+    right = train.join(seen, "mac_address").agg(
+        F.sum(F.when(F.col("label") == F.col("endpoint_policy"), F.col("share"))) / F.sum("share")).first()[0]
+    votes = [targets.join(seen, "mac_address").select("mac_address", "label", (F.col("share") * _odds(right)).alias("s"))]
+    for key in ("oui", "vendor"):
+        # Bounded by registered OUIs or vendors times labels; broadcast below a
+        # checked size, so that a frequent key does not skew a shuffle join.
+        prior = materialize(_shares(train, key, "endpoint_policy"), "classifier_priors")
+        right = prior.agg(F.sum(F.col("share_of_others") * F.col("n"))
+                          / F.sum(F.when(F.col("share_of_others").isNotNull(), F.col("n")))).first()[0]
+        votes.append(targets.join(bounded_broadcast(prior), key).select(
+            "mac_address", "label", (F.col("share") * _odds(right)).alias("s")))
+    evidence = votes[0].union(votes[1]).union(votes[2])
     scored = (evidence.join(bounded_broadcast(known), "label", "left_semi")
               .groupBy("mac_address", "label").agg(F.sum("s").alias("s")))
     best = scored.groupBy("mac_address").agg(
@@ -296,15 +298,14 @@ def classify_profiles(current: DataFrame, ouis: DataFrame, profiled: DataFrame,
     return targets.join(best, "mac_address", "left").select(
         "mac_address",
         F.coalesce("predicted_policy", fallback.scalar()).alias("predicted_policy"),
-        F.coalesce(F.col("top") / F.col("total"), share.scalar()).cast("double").alias("confidence"),
+        F.coalesce(F.try_divide("top", "total"), share.scalar()).cast("double").alias("confidence"),
         "held_out")
 
 
 def endpoint_profile_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predicted profiles for unprofiled and held-out endpoints."""
     return classify_profiles(current_endpoints(load_table(spark, root, "endpoints_data")), registry(spark, root),
-                             load_table(spark, root, "profiled_endpoints"),
-                             load_table(spark, root, "radius_authentications"))
+                             load_table(spark, root, "profiled_endpoints"))
 
 
 def run_sql_file(spark: SparkSession, root: str) -> DataFrame:

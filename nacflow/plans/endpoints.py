@@ -15,7 +15,7 @@ from nacflow.functions.mac import (
 from nacflow.functions.numeric import ratio_half_up
 from nacflow.functions.timeutil import AS_OF, cut_seconds_tz, days_before_as_of, utc_ts
 from nacflow.operators.lookup import bounded_broadcast
-from nacflow.session import run_folder
+from nacflow.session import read_if_written, run_folder
 from nacflow.sources.registry import REGISTRY_SQL, parse_registry
 from nacflow.sources.tables import load_table
 
@@ -516,11 +516,10 @@ class EndpointStateTable:
 
     def _latest(self) -> DataFrame | None:
         """(bucket, generation) of the newest generation per bucket (partition metadata only)."""
-        try:
-            parts = self.spark.read.parquet(self.path).select("bucket", "generation")
-        except Exception:
+        written = read_if_written(self.spark, self.path)
+        if written is None:
             return None
-        return parts.groupBy("bucket").agg(F.max("generation").alias("generation"))
+        return written.groupBy("bucket").agg(F.max("generation").alias("generation"))
 
     def current_state(self, buckets: list[int] | None = None) -> DataFrame | None:
         latest = self._latest()

@@ -18,13 +18,10 @@ DEFAULT_PATTERNS = ["wlc", "sw-de-*", "^(core|rtr)-fr-"]
 def match_names(df: DataFrame, col: str, patterns: Sequence[str]) -> DataFrame:
     """(pattern, value) for every value matching a pattern.
 
-    The pattern list is a query parameter, so it is broadcast and applied in
-    one pass over the values instead of one scan per pattern.
+    The patterns are literals, each compiled once and tried in one pass over the values.
     """
-    spark = df.sparkSession
-    pats = spark.createDataFrame([(p, to_regex(p)) for p in patterns], "pattern string, regex string")
-    return (df.select(col).join(F.broadcast(pats), F.expr(f"{col} rlike regex"), "inner")
-            .select("pattern", col))
+    tried = [F.when(F.col(col).rlike(to_regex(p)), F.lit(p)) for p in patterns]
+    return df.select(F.explode(F.array_compact(F.array(*tried))).alias("pattern"), col)
 
 
 def device_name_match(spark: SparkSession, root: str, patterns: Sequence[str] = DEFAULT_PATTERNS) -> DataFrame:
@@ -42,11 +39,14 @@ SELECT '^(core|rtr)-fr-', name FROM network_devices WHERE regexp_matches(name, '
 
 
 def inventory(devices: DataFrame) -> DataFrame:
-    """Inventory view of network devices: org = region, network = country#site."""
+    """Inventory view of network devices: org = region, network = country#site.
+
+    A location with fewer levels has a NULL org or a shorter network.
+    """
     loc = F.split("location", "#", -1)
     return devices.select(
-        F.element_at(loc, 2).alias("org"),
-        F.concat_ws("#", F.element_at(loc, 3), F.element_at(loc, 4)).alias("network"),
+        F.get(loc, F.lit(1)).alias("org"),
+        F.concat_ws("#", F.get(loc, F.lit(2)), F.get(loc, F.lit(3))).alias("network"),
         "name", F.col("profile_name").alias("model"), F.col("id").alias("serial"),
         F.element_at(F.split("type", "#", -1), -1).alias("product_type"))
 

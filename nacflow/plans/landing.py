@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from nacflow.functions.timeutil import day_of, ntz
 from nacflow.plans.accounting import STATUS_BY_CODE
 from nacflow.schemas import RADIUS_ACCOUNTING, RADIUS_AUTHENTICATIONS
-from nacflow.session import run_folder
+from nacflow.session import read_if_written, run_folder
 from nacflow.sinks.files import read_csv_text, write_csv, write_json_lines
 from nacflow.sources.tables import load_table
 
@@ -60,7 +60,9 @@ def land(spark: SparkSession, df: DataFrame, checks, table: str, quarantine: str
     """Split valid and invalid records, collapse copies by id, write both.
 
     The clean table is partitioned by event_date; the quarantine keeps every
-    rejected record with its reason.
+    rejected record with its reason.  A date that was landed before keeps its
+    rows: they are merged with the new ones, so late records add to it and a
+    full rerun changes nothing.
     """
     tagged = with_reason(df, checks)
     (tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
@@ -69,6 +71,11 @@ def land(spark: SparkSession, df: DataFrame, checks, table: str, quarantine: str
     valid = valid.withColumn("event_date", day_of("timestamp"))
     for name, expr in (extra or {}).items():
         valid = valid.withColumn(name, expr)
+    landed = read_if_written(spark, table, valid.schema)
+    if landed is not None:
+        touched = valid.select("event_date").distinct()
+        earlier = landed.select(valid.columns).join(touched, "event_date", "left_semi").select(valid.columns)
+        valid = valid.union(earlier).dropDuplicates(["id"])
     # No repartition by date: a day can hold a large share of the rows, so the
     # tasks of the id shuffle write their own files into each date folder.
     (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
@@ -63,6 +64,20 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def read_if_written(spark: SparkSession, path: str, schema=None):
+    """The Parquet table at ``path``, or None when nothing was written there yet.
+
+    Any other failure is raised: taking it for a missing table would lose rows.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/nacflow/{job}/{uuid.uuid4().hex}"

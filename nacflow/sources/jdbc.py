@@ -9,7 +9,6 @@ partitioned by event date so later reports prune by date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_jdbc(spark: SparkSession, url: str, view: str, partition_col: str, lower, upper,
@@ -22,9 +21,3 @@ def read_jdbc(spark: SparkSession, url: str, view: str, partition_col: str, lowe
         reader = reader.option(key, value)
     df = reader.load()
     return df.toDF(*[c.lower() for c in df.columns])
-
-
-def land_view(df: DataFrame, path: str, ts: str = "timestamp") -> None:
-    """Write an ingested view partitioned by the calendar date of ``ts``."""
-    (df.withColumn("event_date", F.to_date(F.col(ts))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))

@@ -27,13 +27,6 @@ def parse_registry(lines: DataFrame) -> DataFrame:
     return entries.groupBy("oui").agg(F.max_by("organization", "line_no").alias("organization"))
 
 
-def read_registry_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a registry text file into (line_no, line) rows in file order."""
-    text = spark.read.text(path, wholetext=True)
-    return text.select(F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line")).select(
-        (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
 REGISTRY_SQL = """
 SELECT upper(regexp_extract(line, '([0-9A-Fa-f]{6})[ \\t]*\\(base 16\\)(.*)$', 1)) AS oui,
        arg_max(regexp_replace(regexp_extract(line, '([0-9A-Fa-f]{6})[ \\t]*\\(base 16\\)(.*)$', 2),

@@ -18,6 +18,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nacflow.session import read_if_written
+
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each batch to ``<path>/batch_id=<n>``."""
@@ -32,11 +34,8 @@ def _base_path(path: str) -> str:
 
 
 def _newest_base(spark: SparkSession, path: str) -> int | None:
-    try:
-        marks = spark.read.parquet(_base_path(path)).select("upto").distinct().collect()
-    except Exception:
-        return None
-    return max((r[0] for r in marks), default=None)
+    base = read_if_written(spark, _base_path(path))
+    return None if base is None else base.agg(F.max("upto")).first()[0]
 
 
 def _rows(spark: SparkSession, path: str) -> DataFrame:

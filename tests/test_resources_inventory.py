@@ -125,7 +125,7 @@ def test_endpoint_payloads_round_trip(spark, root):
 def test_dhms(spark):
     from nacflow.functions.text import dhms
     df = spark.createDataFrame([(0,), (59,), (3600,), (93784,), (None,)], "s long")
-    assert [r[0] for r in df.select(dhms("s")).collect()] == ["0s", "59s", "1h", "1d 2h 3m 4s", None]
+    assert [r[0] for r in df.select(dhms("s")).collect()] == ["0d 0h 0m 0s", "0d 0h 0m 59s", "0d 1h 0m 0s", "1d 2h 3m 4s", None]
 
 
 def test_recent_rows_prunes_date_partitions(spark, tmp_path):
