@@ -13,7 +13,6 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,8 +21,7 @@ from pyspark.sql import functions as F
 
 from nacflow.sources.tables import load_table
 
-BUCKETS = 1 << 14
-GRAMS = (1, 2, 3)
+BUCKETS = 1 << 14  # as many as the 14 bits that grams_of keeps
 SAMPLE_ROWS = 8_000
 SWITCH = 12.0
 UNKNOWN = "und"
@@ -44,10 +42,17 @@ def script_of(word: str) -> str:
     return SCRIPTS[bisect_right(_STARTS, ord(word[0])) - 1][1]
 
 
-def grams_of(word: str) -> list[int]:
-    """Hashed letter n-grams of a lower-cased word with its ends marked."""
-    marked = f" {word} ".encode("utf-32-le")
-    return [crc32(marked[i:i + 4 * n]) % BUCKETS for n in GRAMS for i in range(0, len(marked) - 4 * n + 1, 4)]
+def grams_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed n-grams of one to three letters of all words, their ends marked by a space:
+    the word that each belongs to, and its bucket."""
+    code = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
+    letter = code != 32
+    word = np.cumsum(~letter) - 1
+    inner = np.flatnonzero(letter)
+    pairs = code[:-1] * 1_000_003 + code[1:] + (1 << 40)
+    triples = (code[inner - 1] * 1_000_003 + code[inner]) * 1_000_003 + code[inner + 1] + (1 << 60)
+    hashed = np.concatenate([code[inner], pairs, triples]) * np.uint64(0x9E3779B97F4A7C15)
+    return np.concatenate([word[inner], word[:-1], word[inner]]), (hashed >> np.uint64(50)).astype(np.int64)
 
 
 @dataclass
@@ -66,16 +71,17 @@ class LanguageModel:
         """A row per word; languages not written in its script are ruled out unless all are."""
         if len(self.places) > MEMO_WORDS:
             self.places, self.table = {}, self.table[:0]
-        new = {w for w in words if w not in self.places}
+        new = list(set(words).difference(self.places))
         if new:
-            rows = np.empty((len(new), len(self.languages)))
-            for k, word in enumerate(new):
-                self.places[word] = len(self.places)
-                rows[k] = self.scores[grams_of(word)].mean(axis=0) * min(len(word), 8)
-                allowed = self.scripts.get(script_of(word))
-                if allowed is not None:
-                    rows[k, ~allowed] = rows[k].min() - 2 * SWITCH
-            used = len(self.places) - len(new)
+            owner, bucket = grams_of(new)
+            sums = np.stack([np.bincount(owner, column[bucket], len(new)) for column in self.scores.T], axis=1)
+            rows = sums * (np.minimum([len(w) for w in new], 8) / np.bincount(owner, minlength=len(new)))[:, None]
+            for script, allowed in self.scripts.items():
+                if not allowed.all():
+                    here = np.flatnonzero([script_of(w) == script for w in new])
+                    rows[np.ix_(here, ~allowed)] = rows[here].min(axis=1, initial=0)[:, None] - 2 * SWITCH
+            used = len(self.places)
+            self.places.update(zip(new, range(used, used + len(new))))
             if len(self.places) > len(self.table):
                 grown = np.empty((max(1024, 2 * len(self.places)), len(self.languages)))
                 grown[:used] = self.table[:used]
@@ -139,10 +145,9 @@ def fit_languages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         found: Counter = Counter()
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                for word, n in Counter(_WORD.findall(text.lower())).items():
-                    found[lang, script_of(word), -1] += n
-                    for gram in grams_of(word):
-                        found[lang, "", gram] += n
+                words = _WORD.findall(text.lower())
+                found.update(Counter((lang, script_of(w), -1) for w in words))
+                found.update({(lang, "", int(g)): int(n) for g, n in zip(*np.unique(grams_of(words)[1], return_counts=True))})
         rows = [(*key, n) for key, n in found.items()]
         yield pd.DataFrame(rows, columns=["lang", "script", "gram", "n"])
 
