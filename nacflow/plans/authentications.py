@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from nacflow.functions.mac import is_random_mac, usable_mac
 from nacflow.functions.numeric import mean_half_up_whole, percent_half_up, ratio_half_up
-from nacflow.functions.text import drop_chars, ellipsize
-from nacflow.functions.timeutil import AS_OF, cut_seconds, day_of, days_before_as_of, hour_ntz, recent_rows
+from nacflow.functions.text import dhms, drop_chars, ellipsize, percent_text
+from nacflow.functions.timeutil import AS_OF, cut_seconds, day_of, days_before_as_of, hour_ntz, ntz, recent_rows
 from nacflow.operators.lookup import bounded_broadcast
 from nacflow.operators.relational import (
     column_widths, histogram_medians, median_half_up, page, top_k, top_percent_with_ties,
@@ -553,6 +553,43 @@ SELECT calling_station_id AS mac,
 FROM radius_authentications GROUP BY calling_station_id ORDER BY last_auth
 """
 
+
+def assets_idle(auths: DataFrame, min_idle_days: int = 7, as_of=AS_OF) -> DataFrame:
+    """Network devices and endpoints without an authentication in the last ``min_idle_days``, as display text."""
+    asset = F.explode(F.array(
+        F.struct(F.lit("device").alias("kind"), F.col("device_name").alias("asset"), F.col("nas_ip_address").alias("address")),
+        F.struct(F.lit("endpoint").alias("kind"), F.col("calling_station_id").alias("asset"), F.lit("").alias("address"))))
+    last = (auths.select("timestamp", "passed", asset.alias("a")).where("a.kind = 'device' or a.asset is not null")
+            .groupBy("a.kind", "a.asset", "a.address")
+            .agg(F.max("timestamp").alias("last"), F.count_if(F.col("passed") == FAIL).alias("failed"), F.count("*").alias("n")))
+    now = ntz(as_of)
+    shown = cut_seconds("last")
+    return last.where(F.col("last") < now - F.expr(f"interval {int(min_idle_days)} days")).select(
+        "kind", "asset", "address", F.date_format(shown, "yyyy-MM-dd HH:mm:ss").alias("last_auth"),
+        dhms(F.timestamp_diff("SECOND", shown, now)).alias("idle_for"),
+        percent_text(percent_half_up("failed", "n")).alias("failed"))
+
+
+def idle_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Devices and endpoints idle for a week or more: candidates for a visit or a clean-up."""
+    return assets_idle(authentications(spark, root))
+
+
+IDLE_ASSETS_SQL = """
+WITH a AS (
+  SELECT 'device' AS kind, device_name AS asset, nas_ip_address AS address, timestamp, passed FROM radius_authentications
+  UNION ALL
+  SELECT 'endpoint', calling_station_id, '', timestamp, passed FROM radius_authentications WHERE calling_station_id IS NOT NULL),
+g AS (SELECT kind, asset, address, max(timestamp) AS last, date_trunc('second', max(timestamp)) AS shown,
+             count(*) FILTER (WHERE passed = 'Fail') AS failed, count(*) AS n FROM a GROUP BY ALL),
+s AS (SELECT *, date_diff('second', shown, TIMESTAMP '2026-12-01 00:00:00') AS secs FROM g
+      WHERE last < TIMESTAMP '2026-11-24 00:00:00')
+SELECT kind, asset, address, strftime(shown, '%Y-%m-%d %H:%M:%S') AS last_auth,
+       concat(secs // 86400, 'd ', secs % 86400 // 3600, 'h ', secs % 3600 // 60, 'm ', secs % 60, 's') AS idle_for,
+       concat((200 * failed + n) // (2 * n), '%') AS failed
+FROM s
+"""
+
 # ---------------------------------------------------------------- RADIUS errors
 
 

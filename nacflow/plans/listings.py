@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nacflow.operators.relational import browse
+from nacflow.operators.relational import browse, rank_within
+from nacflow.session import run_folder
 from nacflow.sources.tables import load_table
 
 # view -> (order columns, descending?, limit)
@@ -57,3 +58,28 @@ def logical_profiles_listing(spark: SparkSession, root: str) -> DataFrame:
 LOGICAL_PROFILES_LISTING_SQL = """
 SELECT * FROM logical_profiles ORDER BY logical_profile, assigned_policies NULLS LAST
 """
+
+
+# Stored listings and the time that each is browsed by.
+LOG_TIMES = {"radius_accounting": "timestamp", "radius_authentications": "timestamp", "endpoints_data": "create_time"}
+
+
+def store_listing(df: DataFrame, name: str, time: str, path: str) -> DataFrame:
+    """Write all rows, oldest first, with their position from 1, and read them back."""
+    placed = df.withColumns({"listing": F.lit(name), "listed_at": F.col(time).cast("timestamp_ntz")})
+    rank_within(placed, "listing", ["listed_at", "id"], "position").write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def log_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Store the accounting, authentication and endpoint logs in browsing order; any page opens by position."""
+    base = run_folder(spark, "log_listings")
+    stored = [store_listing(load_table(spark, root, name), name, time, f"{base}/{name}").select(
+        "listing", "position", "id", "listed_at") for name, time in LOG_TIMES.items()]
+    return stored[0].union(stored[1]).union(stored[2])
+
+
+LOG_LISTINGS_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS listing, row_number() OVER (ORDER BY {time}, id) AS position, id,
+       CAST({time}{" AT TIME ZONE 'UTC'" if time == "create_time" else ""} AS TIMESTAMP) AS listed_at
+FROM {name}""" for name, time in LOG_TIMES.items())
