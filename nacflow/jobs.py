@@ -82,6 +82,9 @@ CATALOG = {
     "network_devices_listing": "plans.audit:network_devices_listing",
     "profiled_endpoints_latest": "plans.listings:profiled_endpoints_latest",
     "system_summary_first": "plans.listings:system_summary_first",
+    "log_listings": "plans.listings:log_listings",
+    "idle_assets": "plans.authentications:idle_assets",
+    "endpoints_import_csv": "plans.provisioning:endpoints_import_csv",
     "logical_profiles_listing": "plans.listings:logical_profiles_listing",
     "ers_flatten_resources": "plans.resources:ers_flatten_resources",
     "ers_snapshot_export": "plans.resources:ers_snapshot_export",

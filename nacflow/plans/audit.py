@@ -85,39 +85,31 @@ def config_object_types(spark: SparkSession, root: str) -> DataFrame:
 
 CONFIG_OBJECT_TYPES_SQL = "SELECT DISTINCT object_type FROM config_audit WHERE object_type IS NOT NULL"
 
-# Configuration events and the REST method that performs them.
-METHOD_BY_EVENT = {
-    "Added configuration": "POST",
-    "Changed configuration": "PUT",
-    "Deleted configuration": "DELETE",
-}
-API_INTERFACES = ["ERS API", "OpenAPI"]
 
+def api_calls(operations: DataFrame, admin: str | None = None, as_of=AS_OF, days: int | None = None) -> DataFrame:
+    """REST calls with method, status and latency in ms, oldest first.
 
-def api_calls(audit: DataFrame, admin: str | None = None, as_of=AS_OF, days: int | None = None) -> DataFrame:
-    """Configuration changes made through the REST interfaces, as API calls.
-
-    The interface is the ``via ...`` suffix of the audit details; the method
-    follows from the change event and the status from the failure flag.  The
-    audit trail records no latency, so none is reported.
+    Optionally of one administrator, and of the last ``days`` days.  A call
+    without a response has no code and no latency.
     """
-    via = F.regexp_extract("details", r"via (.+)$", 1)
-    rows = audit.filter(via.isin(*API_INTERFACES))
-    if admin is not None:
-        rows = rows.filter(F.col("admin_name") == admin)
+    rows = operations if admin is None else operations.filter(F.col("administrator") == admin)
     if days is not None:
-        rows = recent_rows(rows, "timestamp", as_of, days=days)
-    method = F.create_map(*[F.lit(x) for kv in METHOD_BY_EVENT.items() for x in kv])[F.col("event")]
-    return rows.select(
-        "id", "timestamp", "admin_name", "ise_node", via.alias("interface"), method.alias("method"),
-        "object_type", "object_name",
-        F.when(F.col("failure_flag") == "true", "failed").otherwise("succeeded").alias("status"),
-    ).orderBy("timestamp", "id")
+        rows = recent_rows(rows, "logged_at", as_of, days=days)
+    return rows.select("id", "logged_at", "administrator", "server", F.col("http_method").alias("method"), "request_name",
+                       "http_code", "http_status", F.col("response_duration").alias("latency_ms"),
+                       "error_message").orderBy("logged_at", "id")
 
 
 def api_operations(spark: SparkSession, root: str) -> DataFrame:
-    """Configuration changes made through the REST interfaces, as API calls."""
-    return api_calls(load_table(spark, root, "config_audit"))
+    """All REST calls made to the appliance, with outcome and latency."""
+    return api_calls(load_table(spark, root, "openapi_operations"))
+
+
+API_OPERATIONS_SQL = """
+SELECT id, logged_at, administrator, server, http_method AS method, request_name, http_code, http_status,
+       response_duration AS latency_ms, error_message
+FROM openapi_operations ORDER BY logged_at, id
+"""
 
 
 def daily_utilization(system: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from nacflow.sources.tables import load_table
 
 FAILED_FETCH = 666
 LINK_SCHEMA = "page_id bigint, url string, name string, target string"
-FETCH_LOG_SCHEMA = "url string, status int, content_type string, final_url string, hops int, error string"
 
 
 def extract_links(pages: DataFrame, require_target: bool = True) -> DataFrame:
@@ -64,23 +63,38 @@ def anchor_attributes(spark: SparkSession, root: str) -> DataFrame:
     return anchor_attribute_names(load_table(spark, root, "pages"))
 
 
-def link_status(links: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """Attach fetch outcome to each link; a missing or failed fetch is status 666.
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """The newest fetch of every URL (ties: the highest fetch_id)."""
+    kept = [c for c in fetches.columns if c != "url"]
+    newest = fetches.groupBy("url").agg(F.max_by(F.struct(*kept), F.struct("fetched_at", "fetch_id")).alias("f"))
+    return newest.select("url", "f.*")
 
-    The redirect target is reported only after two or more hops.  Sorted by
-    status descending, then URL.
+
+def attach_status(links: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Attach the newest fetch of each link's URL; a failed fetch is status 666, a link never fetched has none.
+
+    The redirect is the last URL that redirected.  Sorted by status descending, then URL.
     """
-    log = fetch_log.select("url", "status", "content_type", "final_url", "hops", "error",
-                           F.lit(True).alias("_logged"))
-    joined = links.join(log, "url", "left")
-    failed = F.col("status").isNull() | F.col("error").isNotNull()
-    return joined.select(
-        "page_id", "url", "name", "target",
-        F.when(failed, F.lit(FAILED_FETCH)).otherwise(F.col("status")).cast("int").alias("status"),
+    log = latest_fetches(fetches.select("url", "fetched_at", "fetch_id", "status", "content_type", "last_redirect_url", "error"))
+    failed = F.col("fetch_id").isNotNull() & (F.col("status").isNull() | F.col("error").isNotNull())
+    return links.join(log, "url", "left").select(
+        "page_id", "url", "name", "target", F.when(failed, F.lit(FAILED_FETCH)).otherwise(F.col("status")).alias("status"),
         F.when(~failed, F.col("content_type")).alias("content_type"),
-        F.when(~failed & (F.col("hops") >= 2), F.col("final_url")).alias("redirect"),
-        F.when(F.col("_logged").isNull(), F.lit("not fetched")).otherwise(F.col("error")).alias("error"),
-    ).orderBy(F.col("status").desc(), "url", "page_id")
+        F.when(~failed, F.col("last_redirect_url")).alias("redirect"), "error",
+    ).orderBy(F.col("status").desc_nulls_last(), "url", "page_id")
+
+
+def link_status(spark: SparkSession, root: str) -> DataFrame:
+    """Links of the portal's pages with the outcome of their newest check."""
+    fetches = load_table(spark, root, "link_fetches")
+    pages = latest_fetches(fetches.filter(F.col("html").isNotNull()).select("url", "fetched_at", "fetch_id", "html"))
+    links = extract_links(pages.select(F.col("fetch_id").alias("page_id"), "url", "html"), require_target=False)
+    return attach_status(links, fetches)
+
+
+def link_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Links of the portal's pages per fetch status."""
+    return status_counts(link_status(spark, root))
 
 
 def status_counts(statuses: DataFrame) -> DataFrame:

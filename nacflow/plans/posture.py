@@ -120,20 +120,24 @@ SELECT CAST(timestamp AS DATE) AS day, username FROM posture_assessments WHERE p
 """
 
 
-def failed_conditions(df: DataFrame) -> DataFrame:
-    """One row per failed condition of each non-compliant assessment.
-
-    The agent reports the failed mandatory conditions as
-    ``Failed conditions: a, b``; each becomes a row with the matched policy.
-    """
-    nc = df.filter((F.col("posture_status") == NONCOMPLIANT) & F.col("failure_reason").isNotNull())
-    listed = F.regexp_replace("failure_reason", r"^\s*Failed conditions:\s*", "")
-    conds = F.split(listed, r"\s*,\s*")
-    return (nc.select("id", "timestamp", "username", "endpoint_mac_address", "posture_policy_matched",
-                      F.explode(conds).alias("condition"))
-            .filter(F.col("condition") != ""))
+def failed_conditions(conditions: DataFrame) -> DataFrame:
+    """Mandatory conditions that failed in assessments found non-compliant, newest first."""
+    return (conditions.filter((F.col("posture_status") == NONCOMPLIANT) & (F.col("enforcement_type") == "Mandatory")
+                              & (F.col("condition_status") == "Failed"))
+            .select("id", "logged_at", "session_id", F.col("endpoint_id").alias("mac"), F.col("identity").alias("username"),
+                    "endpoint_os", "policy", "enforcement_name", "condition_name", "failure_reason")
+            .orderBy(F.desc("logged_at"), F.desc("id")))
 
 
 def posture_noncompliant_details(spark: SparkSession, root: str) -> DataFrame:
-    """One row per failed condition of each non-compliant assessment."""
-    return failed_conditions(posture(spark, root))
+    """Mandatory conditions that made endpoints non-compliant."""
+    return failed_conditions(load_table(spark, root, "posture_assessment_by_condition"))
+
+
+POSTURE_NONCOMPLIANT_DETAILS_SQL = """
+SELECT id, logged_at, session_id, endpoint_id AS mac, identity AS username, endpoint_os, policy, enforcement_name,
+       condition_name, failure_reason
+FROM posture_assessment_by_condition
+WHERE posture_status = 'NonCompliant' AND enforcement_type = 'Mandatory' AND condition_status = 'Failed'
+ORDER BY logged_at DESC, id DESC
+"""

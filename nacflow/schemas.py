@@ -90,6 +90,24 @@ LOGICAL_PROFILES = _schema(
 
 PAGES = _schema(("page_id", L), ("url", S), ("html", S))
 
+OPENAPI_OPERATIONS = _schema(
+    ("id", L), ("logged_at", NTZ), ("administrator", S), ("client_ip", S), ("server", S), ("http_method", S),
+    ("http_code", I), ("http_status", S), ("request_name", S), ("response_duration", L), ("error_message", S),
+    ("message_text", S),
+)
+
+POSTURE_CONDITIONS = _schema(
+    ("id", L), ("logged_at", NTZ), ("ise_node", S), ("session_id", S), ("endpoint_id", S), ("identity", S),
+    ("endpoint_os", S), ("location", S), ("posture_status", S), ("policy", S), ("policy_status", S),
+    ("enforcement_name", S), ("enforcement_type", S), ("condition_name", S), ("condition_status", S),
+    ("failure_reason", S),
+)
+
+LINK_FETCHES = _schema(
+    ("fetch_id", L), ("fetched_at", NTZ), ("url", S), ("status", I), ("content_type", S), ("hops", I),
+    ("last_redirect_url", S), ("final_url", S), ("error", S), ("html", S),
+)
+
 TABLES = {
     "radius_accounting": RADIUS_ACCOUNTING,
     "radius_authentications": RADIUS_AUTHENTICATIONS,
@@ -104,4 +122,7 @@ TABLES = {
     "network_devices": NETWORK_DEVICES,
     "logical_profiles": LOGICAL_PROFILES,
     "pages": PAGES,
+    "openapi_operations": OPENAPI_OPERATIONS,
+    "posture_assessment_by_condition": POSTURE_CONDITIONS,
+    "link_fetches": LINK_FETCHES,
 }

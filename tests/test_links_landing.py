@@ -41,14 +41,22 @@ def test_page_links_and_attributes(spark):
 def test_link_status_rules(spark):
     lnk = spark.createDataFrame([(1, "http://a/1", "a", ""), (1, "http://a/2", "b", ""), (1, "http://a/3", "c", ""),
                                  (1, "http://a/4", "d", "")], links.LINK_SCHEMA)
-    log = spark.createDataFrame([("http://a/1", 200, "text/html", "http://a/1", 0, None),
-                                 ("http://a/2", 301, "text/html", "http://b/2", 2, None),
-                                 ("http://a/3", None, None, None, None, "timeout")], links.FETCH_LOG_SCHEMA)
-    got = {r["url"]: (r["status"], r["redirect"], r["error"]) for r in links.link_status(lnk, log).collect()}
-    assert got == {"http://a/1": (200, None, None), "http://a/2": (301, "http://b/2", None),
-                   "http://a/3": (666, None, "timeout"), "http://a/4": (666, None, "not fetched")}
-    counts = {r["status"]: r["links"] for r in links.status_counts(links.link_status(lnk, log)).collect()}
-    assert counts == {666: 2, 301: 1, 200: 1}
+    log = spark.createDataFrame(
+        [("http://a/1", 1, 500, None, None, "server error"), ("http://a/1", 2, 200, "text/html", None, None),
+         ("http://a/2", 3, 200, "text/html", "http://b/2", None), ("http://a/3", 4, None, None, None, "timeout")],
+        "url string, fetch_id long, status int, content_type string, last_redirect_url string, error string",
+    ).withColumn("fetched_at", F.expr("timestamp_ntz'2026-11-01 00:00:00' + make_interval(0, 0, 0, 0, fetch_id)"))
+    out = links.attach_status(lnk, log)
+    got = {r["url"]: (r["status"], r["redirect"], r["error"]) for r in out.collect()}
+    assert got == {"http://a/1": (200, None, None), "http://a/2": (200, "http://b/2", None),
+                   "http://a/3": (666, None, "timeout"), "http://a/4": (None, None, None)}
+    assert {r["status"]: r["links"] for r in links.status_counts(out).collect()} == {666: 1, 200: 2, None: 1}
+
+
+def test_links_of_the_portal_have_a_status(spark, root):
+    out = links.link_status(spark, root)
+    assert links.link_status_counts(spark, root).agg(F.sum("links")).first()[0] == out.count() > 0
+    assert {200, 666} <= {r["status"] for r in out.select("status").distinct().collect()}
 
 
 def test_page_links_on_landed_pages(spark, root):

@@ -20,6 +20,8 @@ CASES = [
     (audit.network_devices_listing, audit.NETWORK_DEVICES_LISTING_SQL, True),
     (listings.profiled_endpoints_latest, listings.PROFILED_ENDPOINTS_LATEST_SQL, True),
     (listings.system_summary_first, listings.SYSTEM_SUMMARY_FIRST_SQL, True),
+    (posture.posture_noncompliant_details, posture.POSTURE_NONCOMPLIANT_DETAILS_SQL, True),
+    (audit.api_operations, audit.API_OPERATIONS_SQL, True),
     (listings.logical_profiles_listing, listings.LOGICAL_PROFILES_LISTING_SQL, True),
 ]
 
@@ -29,24 +31,6 @@ def test_matches_expected_sql(spark, root, duck, job, sql, ordered):
     assert_same(job(spark, root), duck, sql, ordered=ordered)
 
 
-def test_failed_conditions_split(spark):
-    rows = [(1, "NonCompliant", "Failed conditions: a_cond, b_cond", "P1"),
-            (2, "Compliant", None, "P1"), (3, "NonCompliant", None, None),
-            (4, "NonCompliant", "Failed conditions: c_cond", None)]
-    df = spark.createDataFrame(rows, "id long, posture_status string, failure_reason string, "
-                                     "posture_policy_matched string").withColumns(
-        {"timestamp": F.lit(None).cast("timestamp_ntz"), "username": F.lit("u"),
-         "endpoint_mac_address": F.lit("m")})
-    got = sorted((r["id"], r["condition"]) for r in posture.failed_conditions(df).collect())
-    assert got == [(1, "a_cond"), (1, "b_cond"), (4, "c_cond")]
-
-
-def test_api_operations_only_rest_changes(spark, root):
-    out = audit.api_operations(spark, root).collect()
-    assert out and all(r["interface"] in ("ERS API", "OpenAPI") for r in out)
-    assert all(r["method"] in ("POST", "PUT", "DELETE") for r in out)
-
-
 def test_node_kpis_cover_nodes(spark, root):
     out = audit.node_kpis(spark, root)
     assert out.count() > 0
