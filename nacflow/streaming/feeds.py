@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from nacflow.functions.mac import is_random_mac
 from nacflow.functions.numeric import ratio_half_up
@@ -16,6 +16,7 @@ from nacflow.operators.lookup import bounded_broadcast
 from nacflow.plans.accounting import ACCT_OFF, ACCT_ON, INTERIM, STOP
 from nacflow.plans.endpoints import enrich_vendor
 from nacflow.schemas import RADIUS_ACCOUNTING
+from nacflow.session import read_if_written
 from nacflow.streaming.sinks import batch_writer, read_keyed
 from nacflow.streaming.sources import event_time
 
@@ -149,30 +150,34 @@ def read_failure_windows(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- exactly-once landing
 
 
-def start_accounting_landing(stream: DataFrame, table: str, checkpoint: str, retransmit_window: str = "48 hours",
+LANDED_SCHEMA = StructType(list(RADIUS_ACCOUNTING.fields) + [StructField("event_date", DateType(), True)])
+
+
+def start_accounting_landing(stream: DataFrame, table: str, checkpoint: str,
                              available_now: bool = True, period: str = "60 seconds") -> StreamingQuery:
-    """Land records once per id into a date-partitioned table.
-
-    De-duplication keys on the id and keeps each id for ``retransmit_window``
-    of arrival time (the micro-batch time), which covers the promised 36 h
-    between a record and its retransmits.  Because arrival time only moves
-    forward, no record is ever behind the watermark: rows arriving late in
-    event time are landed, not dropped, and the state holds only the ids of
-    the last two days of arrivals.  The file sink's commit log makes the
-    output exactly-once across restarts.
+    """Land records once per id into a table with a folder per batch and date.
+
+    Each batch leaves out the ids that earlier batches landed.  A retransmit
+    repeats its record, time included, so only the batch's own dates are
+    looked at, however long ago they were landed; nothing is forgotten after
+    a long stop.  A batch that is run again replaces its own folder.
     """
-    use_rocksdb_state(stream.sparkSession)
-    rows = (stream.withColumn("arrival", F.current_timestamp()).withWatermark("arrival", retransmit_window)
-            .dropDuplicatesWithinWatermark(["id"]).drop("arrival")
-            .withColumn("event_date", day_of("timestamp")))
-    writer = (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-              .partitionBy("event_date").option("path", table))
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["id"]).withColumn("event_date", day_of("timestamp"))
+        landed = read_if_written(batch.sparkSession, table, StructType(LANDED_SCHEMA.fields + [
+            StructField("batch_id", LongType(), True)]))
+        if landed is not None:
+            dates = rows.select("event_date").distinct()
+            earlier = landed.where(F.col("batch_id") < batch_id).join(dates, "event_date", "left_semi").select("id")
+            rows = rows.join(earlier, "id", "left_anti")
+        (rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{table.rstrip('/')}/batch_id={batch_id}"))
+
+    writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, available_now, period).start()
 
 
 def read_landed_accounting(spark: SparkSession, table: str) -> DataFrame:
-    schema = StructType(list(RADIUS_ACCOUNTING.fields) + [StructField("event_date", DateType(), True)])
-    return spark.read.schema(schema).parquet(table)
+    return spark.read.schema(LANDED_SCHEMA).parquet(table).select(LANDED_SCHEMA.names)
 
 
 # ---------------------------------------------------------------- new endpoints
