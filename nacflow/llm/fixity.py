@@ -44,12 +44,13 @@ def archive_index(pages: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
 
 def merkle_levels(index: DataFrame) -> list[DataFrame]:
     """(file, at, hash) of the records, of each level of ranges, and of the roots."""
-    levels = [index.select("file", F.col("offset").alias("at"), "hash").distinct()]
+    levels = [materialize(index.select("file", F.col("offset").alias("at"), "hash").distinct(), "fixity")]
     for size in (*RANGES, None):
         children = F.sort_array(F.collect_list(F.struct("at", "hash")))  # few: a range holds a bounded number
         at = F.lit(0).cast("long") if size is None else F.floor(F.col("at") / size) * size
-        levels.append(levels[-1].withColumn("range", at).groupBy("file", "range").agg(children.alias("c")).select(
-            "file", F.col("range").alias("at"), F.sha2(F.to_json("c"), 256).alias("hash")))
+        ranges = levels[-1].withColumn("range", at).groupBy("file", "range").agg(children.alias("c"))
+        levels.append(materialize(ranges.select(
+            "file", F.col("range").alias("at"), F.sha2(F.to_json("c"), 256).alias("hash")), "fixity"))
     return levels
 
 
