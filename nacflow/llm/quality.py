@@ -55,7 +55,7 @@ def _dense(found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     table = np.zeros((len(found), TERMS), np.float32)
     for row, (terms, counts) in zip(table, found):
         np.add.at(row, terms, counts)
-    return np.log1p(table)
+    return np.log1p(table, out=table)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -113,13 +113,20 @@ def fit_voting(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
                            np.zeros((1, 1), np.float32), np.array([0.5]))
     table = _dense(list(zip(sample["terms"], sample["counts"])))
     weights = np.log((1 + len(table)) / (1 + (table > 0).sum(axis=0))).astype(np.float32) + 1
-    table = _unit(table * weights)
-    values, left = np.linalg.eigh(table @ table.T)
-    strongest = np.argsort(values)[::-1][:LATENT]
-    strongest = strongest[values[strongest] > 1e-6]
-    directions = table.T @ (left[:, strongest] / np.sqrt(values[strongest]))
-    return VotingModel(weights, directions.astype(np.float32), _unit(table @ directions).astype(np.float32),
-                       sample["label"].to_numpy())
+    table *= weights
+    table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-12)
+    directions = _strongest_directions(table)
+    return VotingModel(weights, directions, _unit(table @ directions), sample["label"].to_numpy())
+
+
+def _strongest_directions(table: np.ndarray) -> np.ndarray:
+    """The LATENT right singular vectors of the table with the largest singular values, found by
+    subspace iteration, which needs little memory beside the table."""
+    basis = np.random.default_rng(3).normal(size=(len(table), LATENT + 16)).astype(np.float32)
+    for _ in range(8):
+        basis = np.linalg.qr(table @ (table.T @ basis))[0]
+    _, values, found = np.linalg.svd(basis.T @ table, full_matrices=False)
+    return found[:LATENT][values[:LATENT] > 1e-3].T
 
 
 def with_quality(df: DataFrame, model: VotingModel, column: str = "score", text_col: str = "text") -> DataFrame:
