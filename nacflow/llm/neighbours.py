@@ -2,9 +2,10 @@
 
 NN-descent builds a neighbour graph: lists that start from cells of random
 projections are improved by joins that bring together all vectors that name
-the same neighbour.  A query walks the graph greedily from its own node,
-always expanding the best nodes it has found, and the end of the walk is
-scored exactly on the original vectors.
+the same neighbour, until hardly an entry changes.  A query walks the graph
+greedily from its own node, always expanding the best nodes it has found, until
+all of its best are expanded; the end of the walk is scored exactly on the
+original vectors.
 
 Equal vectors are one node, so that a vector repeated very often costs no more
 than another.  Inside the graph, vectors are lifted to equal length (which
@@ -15,6 +16,8 @@ dimension.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 from math import ceil, sqrt
 
 import numpy as np
@@ -28,11 +31,12 @@ from nacflow.sources.tables import load_table
 DEGREE = 48
 CELL = 2048
 STARTS = 6
-ROUNDS = 2
+#: The graph is done when a round of joins renews no more than this share of its entries.
+SETTLED = 0.01
 #: Vectors compared at once around a shared neighbour, and partners each of them learns of there.
 CIRCLE, TOLD = 128, 8
-#: Length of a query's list, and nodes expanded in each of its steps.
-BEAM, EXPANDED, STEPS = 250, 60, 2
+#: Length of a query's list, all of which is expanded in the end, and nodes expanded in each of its steps.
+BEAM, EXPANDED = 250, 100
 
 LISTS = "node long, ids array<long>, near array<float>"
 
@@ -72,26 +76,28 @@ def _whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.Data
 
 
 def _merged(lists: DataFrame) -> DataFrame:
-    """The DEGREE nearest of all lists of a node, as one list."""
+    """The DEGREE nearest of all lists of a node, as one list, and how many of them no list marked ``old`` had."""
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _whole_groups(batches, "node"):
             node = np.repeat(group["node"].to_numpy(), [len(x) for x in group["ids"]])
             ids, near = np.concatenate(group["ids"].to_list()), np.concatenate(group["near"].to_list())
-            order = np.lexsort((ids, -near, node))
-            node, ids, near = node[order], ids[order], near[order]
-            first = np.unique(np.stack([node, ids]), axis=1, return_index=True)[1]
-            keep = np.sort(first)
-            node, ids, near = node[keep], ids[keep], near[keep]
+            fresh = np.repeat(~group["old"].to_numpy(bool), [len(x) for x in group["ids"]])
+            order = np.lexsort((fresh, ids, node))
+            node, ids, near, fresh = node[order], ids[order], near[order], fresh[order]
+            once = np.flatnonzero((np.diff(node, prepend=-1) != 0) | (np.diff(ids, prepend=-1) != 0) | (np.arange(len(node)) == 0))
+            order = once[np.lexsort((ids[once], -near[once], node[once]))]
+            node, ids, near, fresh = node[order], ids[order], near[order], fresh[order]
             starts = np.flatnonzero(np.diff(node, prepend=node[0] - 1)) if len(node) else np.zeros(0, int)
             ends = np.append(starts[1:], len(node))
             cuts = [slice(s, min(e, s + DEGREE)) for s, e in zip(starts, ends)]
-            yield _lists(node[starts], [ids[c] for c in cuts], [near[c] for c in cuts])
-    return lists.repartition("node").sortWithinPartitions("node").mapInPandas(merge, LISTS)
+            yield _lists(node[starts], [ids[c] for c in cuts], [near[c] for c in cuts]).assign(
+                fresh=np.array([fresh[c].sum() for c in cuts], np.int64))
+    return lists.repartition("node").sortWithinPartitions("node").mapInPandas(merge, LISTS + ", fresh long")
 
 
-def _start(nodes: DataFrame, count: int) -> DataFrame:
+def _start(nodes: DataFrame, size: int) -> DataFrame:
     """Lists from exact search inside cells of two random projections each, STARTS times."""
-    bins = ceil(sqrt(count / CELL))
+    bins = ceil(sqrt(size / CELL))
 
     def project(codes: pd.Series) -> np.ndarray:
         rows = _codes(codes)
@@ -121,14 +127,14 @@ def _start(nodes: DataFrame, count: int) -> DataFrame:
             ids += list(names[best])
             near += list(np.take_along_axis(similar, best, axis=1))
         return _lists(names, ids, near) if len(rows) > 1 else _lists(names, [ids[0][:0]], [near[0][:0]])
-    return _merged(dealt.groupBy("start", "cell", "part").applyInPandas(search, LISTS))
+    return _merged(dealt.groupBy("start", "cell", "part").applyInPandas(search, LISTS).withColumn("old", F.lit(False)))
 
 
-def _improved(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round of NN-descent: every vector goes to each of its neighbours and meets there all
-    others that name the same one, in circles of bounded size."""
+def _improved(graph: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+    """One round of NN-descent: every vector goes to each of its neighbours and meets there that one
+    and all others that name it, in circles of bounded size that are made up anew in each ``turn``."""
     worst = F.when(F.size("near") < DEGREE, F.lit(-2.0)).otherwise(F.element_at("near", -1)).cast("float")
-    sent = graph.join(nodes, "node").select(F.explode("ids").alias("at"), "node", "code", worst.alias("worst"))
+    sent = graph.join(nodes, "node").select(F.explode(F.array_append("ids", F.col("node"))).alias("at"), "node", "code", worst.alias("worst"))
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _whole_groups(batches, "at"):
@@ -147,16 +153,18 @@ def _improved(graph: DataFrame, nodes: DataFrame) -> DataFrame:
                             told.append((name, ids, close[better]))
             yield _lists([t[0] for t in told], [t[1] for t in told], [t[2] for t in told]).astype({"node": "int64"})
 
-    found = sent.repartition("at").sortWithinPartitions("at", F.xxhash64("node")).mapInPandas(meet, LISTS)
-    return _merged(graph.union(found))
+    found = sent.repartition("at").sortWithinPartitions("at", F.xxhash64("node", F.lit(turn))).mapInPandas(meet, LISTS)
+    return _merged(graph.select("node", "ids", "near", F.lit(True).alias("old")).union(found.withColumn("old", F.lit(False))))
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """(node, ids, near): up to DEGREE near neighbours of every node, nearest first."""
     graph = materialize(_start(nodes, nodes.count()), "neighbours")
-    for _ in range(ROUNDS):
-        graph = materialize(_improved(graph, nodes), "neighbours")
-    return graph
+    for turn in count():
+        graph = materialize(_improved(graph, nodes, turn), "neighbours")
+        fresh, entries = graph.agg(F.sum("fresh"), F.sum(F.size("ids"))).first()
+        if (fresh or 0) <= SETTLED * (entries or 0):
+            return graph.drop("fresh")
 
 
 def _walk(queries: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -167,6 +175,7 @@ def _walk(queries: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
         F.collect_list(F.struct("to", "to_code")).alias("n")).select(
         F.col("node").alias("at"), F.col("n.to").alias("ids"), F.col("n.to_code").alias("codes")), "neighbours")
     schema = "node long, code binary, ids array<long>, near array<float>, done array<boolean>"
+    unexpanded = F.filter("ids", lambda x, i: ~F.get("done", i))
     ids, near = F.coalesce("ids", F.array().cast("array<long>")), F.coalesce("near", F.array().cast("array<float>"))
     state = queries.join(graph, "node", "left").select("node", "code", ids.alias("ids"), near.alias("near"),
                                                        F.transform(ids, lambda x: F.lit(False)).alias("done"))
@@ -174,8 +183,9 @@ def _walk(queries: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             near = [_codes(codes) @ _codes([code])[0] for code, codes in zip(batch["code"], batch["codes"])]
-            yield pd.DataFrame({"node": batch["node"], "code": batch["code"], "ids": batch["ids"], "near": near,
-                                "done": [np.zeros(len(x), bool) for x in near]})
+            better = [x > worst for x, worst in zip(near, batch["worst"])]
+            yield pd.DataFrame({"node": batch["node"], "code": batch["code"], "ids": [x[b] for x, b in zip(batch["ids"], better)],
+                                "near": [x[b] for x, b in zip(near, better)], "done": [np.zeros(b.sum(), bool) for b in better]})
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         ids, near, done = (np.concatenate(group[c].to_list()) for c in ("ids", "near", "done"))
@@ -185,15 +195,18 @@ def _walk(queries: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
         return pd.DataFrame({"node": group["node"].iloc[:1], "code": group["code"].iloc[:1], "ids": [ids[order]],
                              "near": [near[order]], "done": [done[order].astype(bool)]})
 
-    for _ in range(STEPS):
-        open_nodes = F.slice(F.filter("ids", lambda x, i: ~F.get("done", i)), 1, EXPANDED)
-        chosen = state.withColumn("open", open_nodes)
-        asked = chosen.select("node", "code", F.explode("open").alias("at")).join(around, "at")
-        told = asked.select("node", "code", "ids", "codes").mapInPandas(step, schema)
+    worst = F.when(F.size("near") < BEAM, F.lit(-2.0)).otherwise(F.element_at("near", -1)).cast("float")
+    state, ended = materialize(state, "neighbours"), []
+    while not state.isEmpty():
+        chosen = state.where(F.size(unexpanded) > 0).withColumn("open", F.slice(unexpanded, 1, EXPANDED))
+        ended.append(state.where(F.size(unexpanded) == 0).select("node", "ids"))
+        asked = chosen.select("node", "code", worst.alias("worst"), F.explode("open").alias("at")).join(around, "at")
+        told = asked.select("node", "code", "worst", "ids", "codes").mapInPandas(step, schema)
         kept = chosen.select("node", "code", "ids", "near", F.zip_with(
             "ids", "done", lambda x, d: d | F.array_contains("open", x)).alias("done"))
         state = materialize(kept.union(told).groupBy("node").applyInPandas(merge, schema), "neighbours")
-    return state.select("node", F.array_union(F.array("node"), "ids").alias("ids"))
+    found = reduce(DataFrame.union, ended) if ended else state.select("node", "ids")
+    return found.select("node", F.array_union(F.array("node"), "ids").alias("ids"))
 
 
 def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -203,8 +216,7 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id"
     Null vectors, zero vectors, vectors with a null or non-finite component and
     rows without an id take no part; repeated ids count once per vector.  All
     vectors must have the same number of components.  Recall is that of vectors
-    of similar length, such as embeddings; where lengths differ by factors, more
-    STEPS are needed to get from a short query to the long vectors.
+    of similar length, such as embeddings.
     """
     spark = df.sparkSession
     rows = df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("x"), is_query.alias("asks"))

@@ -37,6 +37,22 @@ def test_recall_and_exact_scores(spark, monkeypatch, cell):
         assert rows == sorted(rows, key=lambda x: (-x[1], x[0]))
 
 
+def _recall(spark, table, k=20):
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0, k).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    want = _brute(dict(enumerate(table)), range(0, len(table), 20), k)
+    return np.mean([len(found[q] & {i for i, _ in want[q]}) / k for q in want])
+
+
+def test_search_goes_on_until_nothing_improves(spark, monkeypatch):
+    for name, value in {"CELL": 16, "STARTS": 2, "DEGREE": 24, "BEAM": 80, "EXPANDED": 8}.items():  # a poor start, small steps
+        monkeypatch.setattr(neighbours, name, value)
+    table = np.random.default_rng(2).normal(size=(3_000, 24))
+    assert _recall(spark, (table / np.linalg.norm(table, axis=1, keepdims=True)).astype(np.float32)) >= 0.95
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (20, [0.0, 0.0]), (40, None), (60, [1.0, None]), (80, [float("nan"), 1.0]),
             (100, [float("inf"), 1.0]), (1, [2.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (None, [3.0, 0.0])]
