@@ -3,7 +3,9 @@
 The items form a BM25 inverted index with block maxima.  Each passage of every
 document is a query; block-max WAND returns the items whose score reaches a
 share of what the item itself would score, and each of them is verified by the
-word shingles that its question and its answer have in common with the passage.
+word shingles that its question and answer have in common with the passage.  One
+changed word breaks most shingles of a short part, so a part that lacks shingles
+is also looked for by its words in order.
 """
 
 from __future__ import annotations
@@ -44,6 +46,30 @@ def overlap(part: list[str], passage: list[str], size: int = SHINGLE_WORDS) -> f
     return len(wanted & runs(passage)) / len(wanted)
 
 
+def in_order(part: list[str], passage: list[str]) -> float:
+    """Share of the part's words left as they are when it is edited, word by word, into some run of the passage."""
+    row = [0] * (len(passage) + 1)
+    for i, word in enumerate(part, 1):
+        last, row = row, [i]
+        for at, other in enumerate(passage):
+            row.append(min(last[at] + (word != other), last[at + 1] + 1, row[at] + 1))
+    return 1 - min(row) / max(1, len(part))
+
+
+def shares_held(question: list[str], answer: list[str], passage: list[str]) -> tuple[float, float] | None:
+    """The shares of question and answer found in the passage, if it holds the item: OVERLAP of each part, and
+    of the shingles of both together."""
+    parts = question, answer
+    shares = [overlap(part, passage) for part in parts]
+    if min(shares) < OVERLAP:
+        sizes = [max(1, len(part) - SHINGLE_WORDS + 1) if part else 0 for part in parts]
+        together = sum(share * size for share, size in zip(shares, sizes)) / max(1, sum(sizes))
+        if max(together, overlap(question + answer, passage)) < OVERLAP:
+            return None
+        shares = [share if share >= OVERLAP else in_order(part, passage) for share, part in zip(shares, parts)]
+    return tuple(shares) if min(shares) >= OVERLAP else None
+
+
 class ItemIndex:
     """Postings in item order, with the largest impact per term and per block of items.
 
@@ -138,8 +164,7 @@ class ItemIndex:
             passage = words[start:start + 2 * self.stride]
             for place, score in self.search(terms):
                 item, question, answer = self.items[place]
-                shares = overlap(question, passage), overlap(answer, passage)
-                if min(shares) >= OVERLAP:
+                if shares := shares_held(question, answer, passage):
                     best[item] = max(best.get(item, ()), (score, *shares))
         return [(item, *found) for item, found in sorted(best.items())]
 

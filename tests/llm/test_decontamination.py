@@ -48,6 +48,16 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, documents):
     assert kept.columns == df.columns and kept.count() == len(texts) - len(want)
 
 
+def test_one_changed_word_in_a_short_answer_hides_no_item():
+    question, answer = [f"q{i}" for i in range(40)], [f"a{i}" for i in range(7)]
+    index = dec.ItemIndex([(1, question, answer), (2, _prose(30), _prose(5))])
+    for i in range(7):
+        edited = answer[:i] + ["other"] + answer[i + 1:]
+        assert [leak[0] for leak in index.leaks(" ".join(_prose(50) + question + edited + _prose(50)))] == [1]
+    assert index.leaks(" ".join(question + _prose(60))) == []  # without its answer
+    assert index.leaks(" ".join(question + answer[::-1])) == []
+
+
 def test_empty_tables_and_parts(spark, documents):
     items = spark.createDataFrame([(1, "One two three four five six. Seven eight."), (2, "Only one sentence here"),
                                    (3, ""), (4, None)], "item_id long, text string")
