@@ -110,12 +110,14 @@ class LanguageModel:
 def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """Viterbi: the language of each word with the best total, less ``switch`` per change.
 
-    When no run of words gains ``switch`` by leaving the best single language,
-    that language is the best path and the walk is skipped.
+    The walk is skipped when the best single language is the best path for sure:
+    no run of words gains ``switch`` by leaving it, and neither do the best run
+    at the beginning and the best one at the end together.
     """
     single = int(scores.sum(axis=0).argmax())
     gains = np.cumsum(np.vstack([np.zeros(scores.shape[1]), scores - scores[:, single:single + 1]]), axis=0)
-    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= switch:
+    ends = gains.max() + (gains[-1] - gains).max()
+    if ends <= switch and (gains - np.minimum.accumulate(gains, axis=0)).max() <= switch:
         return np.full(len(scores), single)
     best, came = [0.0] * scores.shape[1], []
     for row in scores.tolist():

@@ -30,6 +30,11 @@ def test_walk_finds_the_best_labelling():
         assert abs(total(lid.best_path(scores, 2.5)) - best) < 1e-9
 
 
+def test_two_halves_beat_a_third_language_together():
+    scores = np.array([[11.0, -30, 0], [-30, 11, 0]])  # neither half gains the penalty of 12 alone
+    assert lid.best_path(scores, 12).tolist() == [0, 1]
+
+
 def test_spans_of_mixed_text(spark):
     model = lid.fit_languages(_labelled(spark))
     assert model.languages == ["aa", "bb", "cc"]
