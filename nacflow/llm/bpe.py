@@ -26,9 +26,11 @@ from nacflow.sources.tables import load_table
 #: Characters that the rolling hash covers (a power of two), and the mean length of a chunk.
 HASHED, CHUNK_CHARS = 16, 256
 #: Characters of text whose ids a worker keeps; all are dropped when it has more, which changes no result.
-KEPT_CHARS = 40_000_000
+KEPT_CHARS = 32_000_000
 #: What a kept text counts on top of its characters.
 KEPT_COST = 32
+#: Texts are split into words in groups of about so many characters, to bound memory.
+AT_ONCE_CHARS = 1_000_000
 
 _BLANK = re.compile("[ \n]")
 
@@ -82,6 +84,11 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, four little-endian bytes each."""
+        ends = np.cumsum([len(text) for text in texts]) // AT_ONCE_CHARS
+        starts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+        return [ids for a, b in zip(starts, starts[1:]) for ids in self._encode(texts[a:b])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         self.words.trim()
         self.chunks.trim()
         cut = [[text[a:b] for a, b in zip(points, points[1:])] for text in texts for points in [cut_points(text)]]
