@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import filterfalse
 from struct import pack
 
 import numpy as np
@@ -92,7 +93,7 @@ class ChunkEncoder:
         self.words.trim()
         self.chunks.trim()
         cut = [[text[a:b] for a, b in zip(points, points[1:])] for text in texts for points in [cut_points(text)]]
-        self._learn_chunks({chunk for chunks in cut for chunk in chunks} - self.chunks.keys())
+        self._learn_chunks(set().union(*cut))
         joined = [self._join(chunks) for chunks in cut]
         self._learn_words({part for parts in joined for part in parts if isinstance(part, str)})
         return [b"".join([self.words[part] if isinstance(part, str) else part for part in parts]) for parts in joined]
@@ -116,7 +117,7 @@ class ChunkEncoder:
         return [*parts, "".join(carried)]
 
     def _learn_chunks(self, chunks: set[str]) -> None:
-        new = list(chunks)
+        new = list(filterfalse(self.chunks.__contains__, chunks))
         inner = []
         for chunk in new:
             first = _BLANK.search(chunk)
@@ -128,7 +129,7 @@ class ChunkEncoder:
         self.chunks.add(new, [(head, words and b"".join(map(known, words)), tail) for head, words, tail in inner])
 
     def _learn_words(self, words: set[str]) -> None:
-        new = list(words - self.words.keys())
+        new = list(filterfalse(self.words.__contains__, words))
         encodings = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.words.add(new, [pack(f"<{len(ids)}I", *ids) for e in encodings for ids in [e.ids]])
 
