@@ -21,6 +21,14 @@ CATALOG = {
     "acct_starts_by_hour": "plans.accounting:acct_starts_by_hour",
     "acct_code_counts": "plans.accounting:acct_code_counts",
     "accounting_week_latest": "plans.accounting:accounting_week_latest",
+    "authentication_mart": "plans.timelines:authentication_mart",
+    "session_admissions": "plans.timelines:session_admissions",
+    "address_holder_history": "plans.timelines:address_holder_history",
+    "region_jumps": "plans.timelines:region_jumps",
+    "concurrent_sessions_peak": "plans.timelines:concurrent_sessions_peak",
+    "cloned_endpoints": "plans.timelines:cloned_endpoints",
+    "traffic_by_hour": "plans.timelines:traffic_by_hour",
+    "config_change_impact": "plans.timelines:config_change_impact",
     "auths_recent": "plans.authentications:auths_recent",
     "auths_by_day": "plans.authentications:auths_by_day",
     "auths_by_day_node": "plans.authentications:auths_by_day_node",
