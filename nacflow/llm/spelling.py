@@ -24,7 +24,7 @@ PARTS = 3
 CHANGED = 2
 #: Letters by how common they are in European languages, so that parts dealt in turn weigh alike.
 LETTERS = "etaoinsrhldcumfpgwybvkxjqz" + "".join(map(chr, range(0xC0, 0x100)))
-RUN = "[A-Za-zÀ-ÿ]"
+LETTER = "[A-Za-zÀ-ÿ]"
 MIN_CHARS, MIN_COUNT = 6, 5
 #: A word is a form of a near one that occurs at least so many times as often.
 FORM_RATIO = 5
@@ -36,13 +36,12 @@ def word_counts(df: DataFrame, text_col: str = "text", min_chars: int = MIN_CHAR
     Only A-Z are lower-cased.
     """
     low = F.translate(F.col(f"`{text_col}`"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    runs = df.select(F.explode(F.regexp_extract_all(low, F.lit(f"{RUN}{{{min_chars},}}"), F.lit(0))).alias("word"))
+    runs = df.select(F.explode(F.regexp_extract_all(low, F.lit(f"{LETTER}{{{min_chars},}}"), F.lit(0))).alias("word"))
     return runs.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
 
 
-def signatures(word: Column, shorter: Column) -> list[Column]:
-    """The keys of ``word`` for partners of which the shorter one has ``shorter`` letters."""
-    letters = F.array_join(F.array_sort(F.split(word, "")), "")
+def signatures(word: Column, letters: Column, shorter: Column) -> list[Column]:
+    """The keys of ``word``, with its sorted ``letters``, for pairs whose shorter word has ``shorter`` letters."""
     half = F.floor(shorter / 2).cast("int")
     ends = [F.substring(word, F.lit(1), half), F.right(word, half)]
     left_out = ["".join(LETTERS[i::PARTS] for i in parts) for parts in combinations(range(PARTS), CHANGED)]
@@ -55,10 +54,11 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` has distinct words of two LETTERS at least and their numbers n.
     """
-    word, length = F.col("word"), F.length("word")
-    index = words.select("word", "n", F.explode(F.array(*signatures(word, length))).alias("key"))
-    probe = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(
-        *signatures(word, length), *signatures(word, length - 1))).alias("key"))
+    spelt = words.select("word", "n", F.array_join(F.sort_array(F.split("word", "")), "").alias("letters"))
+    word, letters, length = F.col("word"), F.col("letters"), F.length("word")
+    index = spelt.select("word", "n", F.explode(F.array(*signatures(word, letters, length))).alias("key"))
+    probe = spelt.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(
+        *signatures(word, letters, length), *signatures(word, letters, length - 1))).alias("key"))
     found = index.join(probe, (index["key"] == probe["key"]) & (F.col("word") != F.col("near"))
                        & (F.levenshtein("word", "near", 1) == 1)).select("word", "n", "near", "near_n").distinct()
     # A longer partner only finds the shorter one, so those pairs are turned round too.
