@@ -43,6 +43,14 @@ def test_links_match_brute_force(spark):
     assert len(want) > 30 and found == want
 
 
+def test_line_ends_with_carriage_returns_and_many_lines(documents):
+    many = "\n".join(f"line {i % 3_000:x} " for i in range(60_000))
+    texts = ["One.\r\n\r\nTwo.\r\n\r\nThree.", many]
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(texts), "doc_id").collect()}
+    assert out[0] == texts[0]
+    assert set(out[1].split("\n")) <= set(many.split("\n")) and len(out[1].split("\n")) == 3_000
+
+
 def test_first_line_of_each_group_stays(documents):
     shared = "This licence line stands in very many documents."
     texts = [f"{shared}\nown words of the first\n\nYes.", f"own words of another\n{shared[:-1]}!", shared, None, "", "Yes.\nNo.", "Yes!"]
