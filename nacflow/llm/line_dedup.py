@@ -5,8 +5,7 @@ Lines of one edit distance ``edits`` or less are linked: a line is cut into
 Each line puts its segments in an index by line length and looks up those of
 its own substrings that can be such a segment of a line as long or a little
 shorter.  Letter counts, which one edit changes by two at most, drop most
-chance partners: those of a few common letters inside the join, those of all
-letters for the lines that found a partner.  The rest are verified with banded
+chance partners inside the join; the rest are verified with banded
 bit-parallel edit distance.
 """
 
@@ -25,8 +24,8 @@ from nacflow.sources.tables import load_table
 EDITS = 2
 #: Shorter lines are duplicates only when equal: two edits make another word of them.
 NEAR_CHARS = 20
-#: Letters counted for every line, the most common ones, and for lines that found a partner.
-COMMON, LETTERS = "etaoinsh", "abcdefghijklmnopqrstuvwxyz"
+#: Letters counted, the most common first: each is sought in what the ones before leave of a line.
+LETTERS = "etaoinshrldcumfpgwybvkxjqz"
 BLANKS = " \t\r\f\v"
 
 
@@ -62,20 +61,21 @@ def _keys(line: Column, length: Column, shorter: range, edits: int, shifted: boo
                 yield F.xxhash64(F.lit(i), n.cast("int"), part)
 
 
-def letter_counts(line: Column, letters: str) -> Column:
-    """How often each of up to 16 ``letters`` occurs, four bits each (modulo 16)."""
-    packed = F.lit(0).cast("long")
-    for letter in letters:
-        rest = F.replace(line, F.lit(letter), F.lit(""))  # the next letter is sought in what is left
-        packed = F.shiftleft(packed, 4).bitwiseOR((F.octet_length(line) - F.octet_length(rest)).bitwiseAND(F.lit(15)))
+def letter_counts(line: Column) -> list[Column]:
+    """How often each of LETTERS occurs, four bits each (modulo 16), sixteen to a number."""
+    packed = [F.lit(0).cast("long"), F.lit(0).cast("long")]
+    for i, letter in enumerate(LETTERS):
+        rest = F.replace(line, F.lit(letter), F.lit(""))
+        count = (F.octet_length(line) - F.octet_length(rest)).bitwiseAND(F.lit(15))
+        packed[i // 16] = F.shiftleft(packed[i // 16], 4).bitwiseOR(count)
         line = rest
     return packed
 
 
-def letters_apart(a: Column, b: Column, letters: str) -> Column:
-    """Sum of the differences of two packed counts of ``letters``, each the shorter way round."""
+def letters_apart(a: Column, b: Column) -> Column:
+    """Sum of the differences of two packed counts, each the shorter way round."""
     count = lambda packed, i: F.shiftright(packed, 4 * i).bitwiseAND(F.lit(15))
-    gaps = [(count(a, i) - count(b, i)).bitwiseAND(F.lit(15)) for i in range(len(letters))]
+    gaps = [(count(a, i) - count(b, i)).bitwiseAND(F.lit(15)) for i in range(16)]
     return reduce(lambda x, y: x + y, [F.least(g, 16 - g) for g in gaps])
 
 
@@ -131,30 +131,29 @@ def similar_lines(lines: DataFrame, edits: int = EDITS, near_chars: int = NEAR_C
     """
     long = lines.where(F.length("line") >= near_chars)
     index, probes = segment_keys(F.col("line"), edits), probe_keys(F.col("line"), edits)
-    keyed = long.select("line_id", letter_counts(F.col("line"), COMMON).alias("letters"),
+    keyed = long.select("line_id", *[c.alias(f"letters{i}") for i, c in enumerate(letter_counts(F.col("line")))],
                         *[k.alias(f"k{i}") for i, k in enumerate(index + probes)])
-    names = keyed.columns[2:]
+    names = keyed.columns[3:]
     once = keyed.groupBy("line_id").agg(*[F.min(c).alias(c) for c in keyed.columns[1:]])
-    rows = once.select("line_id", "letters", F.explode(F.array(*[
+    rows = once.select("line_id", "letters0", "letters1", F.explode(F.array(*[
         F.struct(F.lit(i >= len(index)).alias("probe"), F.col(c).alias("key")) for i, c in enumerate(names)])).alias("k"))
-    rows = rows.select("line_id", "letters", "k.probe", "k.key")
+    rows = rows.select("line_id", "letters0", "letters1", "k.probe", "k.key")
     a, b = rows.where("probe").alias("a"), rows.where("not probe").alias("b")
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id"))
-                   & (letters_apart(F.col("a.letters"), F.col("b.letters"), COMMON) <= 2 * edits))
+                   & (letters_apart(F.col("a.letters0"), F.col("b.letters0")) <= 2 * edits)
+                   & (letters_apart(F.col("a.letters0"), F.col("b.letters0"))
+                      + letters_apart(F.col("a.letters1"), F.col("b.letters1")) <= 2 * edits))
     pairs = materialize(pairs.select(F.least("a.line_id", "b.line_id").alias("src"),
                                      F.greatest("a.line_id", "b.line_id").alias("dst")).distinct(), "lines")
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("line_id")).distinct()
-    halves = [LETTERS[:16], LETTERS[16:]]
-    texts = long.select("line_id", "line").join(bounded_broadcast(materialize(wanted, "lines")), "line_id", "left_semi")
-    texts = materialize(texts.dropDuplicates(["line_id"]).select("line_id", F.struct(
-        "line", *[letter_counts(F.col("line"), half).alias(f"letters{i}") for i, half in enumerate(halves)]).alias("text")), "lines")
-    checked = (pairs.join(texts.select(F.col("line_id").alias("src"), F.col("text").alias("a")), "src")
-               .join(texts.select(F.col("line_id").alias("dst"), F.col("text").alias("b")), "dst")
-               .where((F.abs(F.length("a.line") - F.length("b.line")) <= edits) & (reduce(lambda x, y: x + y, [
-                   letters_apart(F.col(f"a.letters{i}"), F.col(f"b.letters{i}"), half) for i, half in enumerate(halves)]) <= 2 * edits))
+    texts = materialize(long.select("line_id", "line").join(bounded_broadcast(materialize(wanted, "lines")), "line_id",
+                                                            "left_semi").dropDuplicates(["line_id"]), "lines")
+    checked = (pairs.join(texts.select(F.col("line_id").alias("src"), F.col("line").alias("a")), "src")
+               .join(texts.select(F.col("line_id").alias("dst"), F.col("line").alias("b")), "dst")
                # Few bytes but much work: by its size alone this would be planned as one task.
                .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "dst"))
-    return checked.where(banded_distance(F.col("a.line"), F.col("b.line"), edits) <= edits).select("src", "dst")
+    return checked.where((F.abs(F.length("a") - F.length("b")) <= edits)
+                         & (banded_distance(F.col("a"), F.col("b"), edits) <= edits)).select("src", "dst")
 
 
 def line_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS,
