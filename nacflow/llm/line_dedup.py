@@ -25,7 +25,7 @@ EDITS = 2
 #: Shorter lines are duplicates only when equal: two edits make another word of them.
 NEAR_CHARS = 20
 #: Letters counted, the most common first: each is sought in what the ones before leave of a line.
-LETTERS = "etaoinshrldcumfpgwybvkxjqz"
+LETTERS = ["etaoinsh", "rldcumfp", "gwybvkxjqz"]
 BLANKS = " \t\r\f\v"
 
 
@@ -61,15 +61,18 @@ def _keys(line: Column, length: Column, shorter: range, edits: int, shifted: boo
                 yield F.xxhash64(F.lit(i), n.cast("int"), part)
 
 
-def letter_counts(line: Column) -> list[Column]:
-    """How often each of LETTERS occurs, four bits each (modulo 16), sixteen to a number."""
-    packed = [F.lit(0).cast("long"), F.lit(0).cast("long")]
-    for i, letter in enumerate(LETTERS):
-        rest = F.replace(line, F.lit(letter), F.lit(""))
-        count = (F.octet_length(line) - F.octet_length(rest)).bitwiseAND(F.lit(15))
-        packed[i // 16] = F.shiftleft(packed[i // 16], 4).bitwiseOR(count)
-        line = rest
-    return packed
+def with_letter_counts(lines: DataFrame) -> DataFrame:
+    """``lines`` with letters0 and letters1: how often each letter occurs, four bits each (modulo 16)."""
+    left = lines.withColumn("_left", F.col("line"))
+    for i, letters in enumerate(LETTERS):  # a column for each group keeps the expressions short
+        rest, packed = F.col("_left"), F.lit(0).cast("long")
+        for letter in letters:
+            less = F.replace(rest, F.lit(letter), F.lit(""))
+            packed = F.shiftleft(packed, 4).bitwiseOR((F.octet_length(rest) - F.octet_length(less)).bitwiseAND(F.lit(15)))
+            rest = less
+        left = left.withColumns({f"_letters{i}": packed, "_left": rest})
+    return left.select(*lines.columns, F.shiftleft("_letters0", 32).bitwiseOR(F.col("_letters1")).alias("letters0"),
+                       F.col("_letters2").alias("letters1"))
 
 
 def letters_apart(a: Column, b: Column) -> Column:
@@ -131,8 +134,8 @@ def similar_lines(lines: DataFrame, edits: int = EDITS, near_chars: int = NEAR_C
     """
     long = lines.where(F.length("line") >= near_chars)
     index, probes = segment_keys(F.col("line"), edits), probe_keys(F.col("line"), edits)
-    keyed = long.select("line_id", *[c.alias(f"letters{i}") for i, c in enumerate(letter_counts(F.col("line")))],
-                        *[k.alias(f"k{i}") for i, k in enumerate(index + probes)])
+    keyed = with_letter_counts(long).select("line_id", "letters0", "letters1", *[
+        k.alias(f"k{i}") for i, k in enumerate(index + probes)])
     names = keyed.columns[3:]
     once = keyed.groupBy("line_id").agg(*[F.min(c).alias(c) for c in keyed.columns[1:]])
     rows = once.select("line_id", "letters0", "letters1", F.explode(F.array(*[
