@@ -36,7 +36,7 @@ def normalize_mac(c) -> Column:
 
 def is_hex12(c) -> Column:
     """True when a normalized value is exactly twelve hex digits."""
-    return _col(c).rlike("^[0-9A-F]{12}$")
+    return _col(c).rlike(r"^[0-9A-F]{12}\z")
 
 
 def usable_mac(c) -> Column:
@@ -50,7 +50,7 @@ def format_mac(normalized, sep: str = "-", digits: int = 2) -> Column:
     c = _col(normalized)
     if digits == 0:
         return c
-    return F.regexp_replace(c, "([0-9A-Fa-f]{%d})(?!$)" % digits, "$1" + sep.replace("$", r"\$"))
+    return F.regexp_replace(c, r"([0-9A-Fa-f]{%d})(?!\z)" % digits, "$1" + sep.replace("$", r"\$"))
 
 
 def colon_mac(normalized) -> Column:
@@ -85,7 +85,7 @@ def mac_well_formed(c) -> Column:
     hex_digits = F.length(F.regexp_replace(v, "[^0-9A-Fa-f]", ""))
     ok = (
         F.length(v).isin(12, 14, 17)
-        & v.rlike(r"^[0-9A-Fa-f][0-9A-Fa-f:.\-]*[0-9A-Fa-f]$")
+        & v.rlike(r"^[0-9A-Fa-f][0-9A-Fa-f:.\-]*[0-9A-Fa-f]\z")
         & (hex_digits == 12)
     )
     return F.coalesce(ok, F.lit(False))

@@ -49,7 +49,7 @@ def glob_to_regex(glob: str) -> str:
         else:
             out.append(_quote(ch))
         i += 1
-    return "".join(out) + "$"
+    return "".join(out) + "\\z"
 
 
 def to_regex(pattern: str) -> str:

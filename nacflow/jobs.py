@@ -21,6 +21,7 @@ CATALOG = {
     "acct_starts_by_hour": "plans.accounting:acct_starts_by_hour",
     "acct_code_counts": "plans.accounting:acct_code_counts",
     "accounting_week_latest": "plans.accounting:accounting_week_latest",
+    "inventory_saved_searches": "plans.inventory:inventory_saved_searches",
     "authentication_mart": "plans.timelines:authentication_mart",
     "session_admissions": "plans.timelines:session_admissions",
     "address_holder_history": "plans.timelines:address_holder_history",

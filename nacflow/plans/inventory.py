@@ -4,12 +4,14 @@ name, model, serial and product type with every facet combined."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nacflow.functions.patterns import to_regex
+from nacflow.functions.patterns import glob_to_regex, pattern_kind, to_regex
+from nacflow.operators.lookup import bounded_broadcast
 from nacflow.sources.tables import load_table
 
 DEFAULT_PATTERNS = ["wlc", "sw-de-*", "^(core|rtr)-fr-"]
@@ -98,3 +100,48 @@ FROM network_devices
 WHERE split_part(location, '#', 2) = 'EMEA' AND contains(lower(name), 'sw')
   AND split_part(type, '#', -1) IN ('Access', 'Core')
 """
+
+
+# Saved searches: number, organization (six digits: its id; else a pattern), device pattern.
+SAVED_SEARCHES = [(1, "100002", "sw-*-0?"), (2, "E*", "WLC"), (3, "^A(P|m)", "-(us|jp)-"), (4, "999999", "*")]
+
+
+def answer_searches(devices: DataFrame, searches: Sequence[tuple[int, str, str]]) -> DataFrame:
+    """One row per search and device that matches both of its filters, in one scan for all searches.
+
+    Organizations are the second levels of locations, numbered from 100001 by
+    name.  Their patterns respect case and reach the end of the name unless
+    they are regular expressions; a bare word for devices matches anywhere.
+    """
+    placed = devices.select("id", F.nullif(F.get(F.split("location", "#", -1), F.lit(1)), F.lit("")).alias("organization"),
+                            "name").where("organization is not null")
+    numbered = placed.select("organization").distinct().select(
+        "organization", (F.row_number().over(Window.orderBy("organization")) + 100_000).cast("string").alias("org_id"))
+
+    def matches(organization: str, device: str):
+        if re.match(r"[0-9]{6}", organization):
+            own = F.col("org_id") == organization
+        else:
+            own = F.col("organization").rlike(organization if pattern_kind(organization) == "regex" else glob_to_regex(organization))
+        return own & F.col("name").rlike(to_regex(device))
+
+    found = F.array_compact(F.array(*[F.when(matches(org, device), F.lit(no)) for no, org, device in searches]))
+    return placed.join(bounded_broadcast(numbered), "organization").select(
+        F.explode(found).alias("search_no"), "id", "org_id", "organization", "name")
+
+
+def inventory_saved_searches(spark: SparkSession, root: str) -> DataFrame:
+    """The devices found by each saved search."""
+    return answer_searches(load_table(spark, root, "network_devices"), SAVED_SEARCHES)
+
+
+INVENTORY_SAVED_SEARCHES_SQL = """
+WITH d AS (SELECT id, split_part(location, '#', 2) AS organization, name FROM network_devices WHERE split_part(location, '#', 2) <> ''),
+o AS (SELECT d.*, CAST(100000 + dense_rank() OVER (ORDER BY organization) AS VARCHAR) AS org_id FROM d)
+SELECT s.search_no, id, org_id, organization, name
+FROM o JOIN (VALUES (1), (2), (3), (4)) s(search_no) ON CASE search_no
+  WHEN 1 THEN org_id = '100002' AND regexp_matches(name, 'sw-.*-0.$')
+  WHEN 2 THEN regexp_matches(organization, 'E.*$') AND contains(lower(name), 'wlc')
+  WHEN 3 THEN regexp_matches(organization, '^A(P|m)') AND regexp_matches(name, '-(us|jp)-')
+  ELSE org_id = '999999' END
+"""

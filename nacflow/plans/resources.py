@@ -14,7 +14,7 @@ per-type schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -195,12 +195,13 @@ def software_versions(df: DataFrame) -> DataFrame:
     """Version and patch level per appliance from name/value version documents."""
     values = F.from_json("body", "struct<OperationResult: struct<resultValue: "
                                  "array<struct<name: string, value: string>>>>")["OperationResult"]["resultValue"]
-    docs = (usable_bodies(df).select("host", "fetched_at", values.alias("kv"))
-            .filter(F.col("kv").isNotNull())
-            .select("host", "fetched_at", F.map_from_entries(
-                F.transform("kv", lambda x: F.struct(x["name"], x["value"]))).alias("m")))
-    latest = docs.groupBy("host").agg(F.max_by("m", F.struct("fetched_at")).alias("m"))
-    version, patch = F.col("m")["version"], F.col("m")["patch information"]
+    docs = usable_bodies(df).select("host", "fetched_at", values.alias("kv")).filter(F.col("kv").isNotNull())
+    latest = docs.groupBy("host").agg(F.max_by("kv", F.struct("fetched_at")).alias("kv"))
+
+    def named(name: str) -> Column:  # its first entry; entries without a name are ignored
+        return F.get(F.filter("kv", lambda entry: entry["name"] == name), F.lit(0))["value"]
+
+    version, patch = named("version"), named("patch information")
     parts = F.split(version, r"\.")
     out = latest.select("host", version.alias("version"), patch.alias("patch"),
                         *[F.get(parts, i).try_cast("int").alias(n)

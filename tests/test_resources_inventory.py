@@ -60,7 +60,7 @@ def test_resources_csv_header_is_union_of_keys(spark, root):
 def test_pattern_kinds():
     assert pattern_kind("wlc") == "word" and pattern_kind("sw-de-*") == "glob"
     assert pattern_kind("^(core|rtr)-fr-") == "regex" and pattern_kind("a.b") == "regex"
-    assert glob_to_regex("lab*") == "lab.*$"
+    assert glob_to_regex("lab*") == r"lab.*\z"
     assert to_regex("Wlc").startswith("(?iu)")
 
 
