@@ -94,6 +94,8 @@ CATALOG = {
     "log_listings": "plans.listings:log_listings",
     "idle_assets": "plans.authentications:idle_assets",
     "endpoints_import_csv": "plans.provisioning:endpoints_import_csv",
+    "import_csv_load": "plans.imports:import_csv_load",
+    "auth_span_estimates": "plans.summaries:auth_span_estimates",
     "logical_profiles_listing": "plans.listings:logical_profiles_listing",
     "ers_flatten_resources": "plans.resources:ers_flatten_resources",
     "ers_snapshot_export": "plans.resources:ers_snapshot_export",
