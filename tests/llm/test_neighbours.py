@@ -53,6 +53,14 @@ def test_search_goes_on_until_nothing_improves(spark, monkeypatch):
     assert _recall(spark, (table / np.linalg.norm(table, axis=1, keepdims=True)).astype(np.float32)) >= 0.95
 
 
+def test_lengths_that_differ(spark):
+    rng = np.random.default_rng(3)
+    table = rng.normal(size=(5_000, 64))
+    table *= np.exp(rng.normal(scale=0.2, size=(len(table), 1))) / np.linalg.norm(table, axis=1, keepdims=True)
+    table[7] *= 100
+    assert _recall(spark, table.astype(np.float32)) >= 0.9
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (20, [0.0, 0.0]), (40, None), (60, [1.0, None]), (80, [float("nan"), 1.0]),
             (100, [float("inf"), 1.0]), (1, [2.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (None, [3.0, 0.0])]
