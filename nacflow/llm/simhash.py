@@ -76,7 +76,8 @@ def near_links(prints: DataFrame, radius: int = MAX_BITS, block: int = BLOCK) ->
     shared = keys.groupBy("i", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / block)
     mine = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    members = (keys.join(shared.withColumn("blocks", blocks), ["i", "key"])
+    # Spark's estimate of the size leaves out that a fingerprint has a key for each mask: neither side may be broadcast.
+    members = (keys.hint("merge").join(shared.withColumn("blocks", blocks), ["i", "key"])
                .withColumn("mine", mine)
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                .select("i", "key", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),

@@ -3,6 +3,7 @@ import re
 from itertools import combinations
 
 import xxhash
+from pyspark.sql import functions as F
 
 from nacflow.llm import simhash
 
@@ -72,6 +73,13 @@ def test_split_buckets_lose_no_link(spark):
     assert all(same(a, b, got) == same(a, b, want) for a, b in combinations(prints, 2))
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark, capsys):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    simhash.near_links(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(documents):
     df = documents(["long text with many words here"] * 4 + ["another line of words altogether", None, ""])
     assert sorted(r["doc_id"] for r in simhash.keep_one_per_group(df).collect()) == [0, 4, 5]
