@@ -59,7 +59,8 @@ def near_words(words: DataFrame) -> DataFrame:
     index = spelt.select("word", "n", F.explode(F.array(*signatures(word, letters, length))).alias("key"))
     probe = spelt.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(
         *signatures(word, letters, length), *signatures(word, letters, length - 1))).alias("key"))
-    found = index.join(probe, (index["key"] == probe["key"]) & (F.col("word") != F.col("near"))
+    # Spark's estimate of the size leaves out that a word has many keys: neither side may be broadcast.
+    found = index.join(probe.hint("merge"), (index["key"] == probe["key"]) & (F.col("word") != F.col("near"))
                        & (F.levenshtein("word", "near", 1) == 1)).select("word", "n", "near", "near_n").distinct()
     # A longer partner only finds the shorter one, so those pairs are turned round too.
     turned = found.where(F.length("near") > F.length("word")).select(

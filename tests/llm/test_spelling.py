@@ -42,5 +42,12 @@ def test_groups_match_brute_force(documents):
     assert any(form and root != form for _, form, root, *_ in want)
 
 
+def test_keys_of_words_are_not_broadcast(spark, capsys):
+    words = spark.range(1000).select(F.concat(F.lit("word"), "id").alias("word"), F.col("id").alias("n"))
+    spelling.near_words(words).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_documents(documents):
     assert spelling.spelling_groups(documents([None]).limit(0)).count() == 0
