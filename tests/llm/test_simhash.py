@@ -80,6 +80,15 @@ def test_keys_of_fingerprints_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_grouping_documents_broadcasts_no_keys(documents, monkeypatch, capsys):
+    components = simhash.connected_components
+    monkeypatch.setattr(simhash, "connected_components", lambda links: links.explain() or components(links))
+    rows = simhash.near_duplicate_groups(documents(["a text", "another text", "a text", None])).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {0: 0, 1: 1, 2: 0, 3: 3}
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(documents):
     df = documents(["long text with many words here"] * 4 + ["another line of words altogether", None, ""])
     assert sorted(r["doc_id"] for r in simhash.keep_one_per_group(df).collect()) == [0, 4, 5]
