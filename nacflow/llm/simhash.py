@@ -121,13 +121,14 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     classes = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("least")), "fingerprints")
     links = near_links(classes.select("fingerprint"), radius)
     groups = materialize(connected_components(links), "fingerprints")
-    joined = groups.join(classes, groups.node == classes.fingerprint)
+    # A table with a row for each distinct text is never broadcast, as it would pass through the driver whole.
+    joined = groups.hint("merge").join(classes, groups.node == classes.fingerprint)
     named = joined.groupBy("comp").agg(F.min("least").alias("component_id"))
     linked = groups.join(named, "comp").select(F.col("node").alias("fingerprint"), "component_id")
-    labels = (classes.join(linked, "fingerprint", "left")
+    labels = (classes.hint("merge").join(linked, "fingerprint", "left")
               .select("fingerprint", F.coalesce("component_id", "least").alias("component_id")))
     labels = materialize(labels, "fingerprints")  # so that the join below can split a common fingerprint
-    return marked.join(labels, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    return marked.hint("merge").join(labels, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def keep_one_per_group(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -89,6 +89,17 @@ def test_grouping_documents_broadcasts_no_keys(documents, monkeypatch, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_fingerprints_of_all_documents_are_not_broadcast(documents, monkeypatch, capsys):
+    write = simhash.materialize
+    monkeypatch.setattr(simhash, "materialize", lambda df, job: df.explain() or write(df, job))
+    groups = simhash.near_duplicate_groups(documents(["a text", "another text", "a text", None]))
+    groups.explain()
+    plans = capsys.readouterr().out
+    assert len(re.findall(r"SortMergeJoin.*fingerprint#", plans)) == 3
+    assert not re.search(r"BroadcastHashJoin.*fingerprint#", plans)
+    assert {r["doc_id"]: r["component_id"] for r in groups.collect()} == {0: 0, 1: 1, 2: 0, 3: 3}
+
+
 def test_one_document_of_each_group_stays(documents):
     df = documents(["long text with many words here"] * 4 + ["another line of words altogether", None, ""])
     assert sorted(r["doc_id"] for r in simhash.keep_one_per_group(df).collect()) == [0, 4, 5]
